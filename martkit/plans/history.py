@@ -24,6 +24,7 @@ from martkit.sources.tables import Tables
 KEY = "customer_id"
 TRACKED = ["name", "address", "phone_number"]
 DEFAULT_AS_OF = "2026-01-05 00:00:00"
+DAY_MICROS = 86_400_000_000
 
 
 def _ts(value: str | dt.datetime) -> Column:
@@ -248,3 +249,66 @@ def run_territory_assignment_requests(spark: SparkSession, root: str) -> DataFra
     t = Tables(spark, root)
     history = territory_assignments(t.staff, t.territory_requests)
     return write_snapshot(history, fresh_path(output_dir(spark), "territory_assignments"))
+
+
+def customer_dim_from_extracts(dim: DataFrame, stage: DataFrame) -> DataFrame:
+    """Type 2 dimension after applying every stage row per key in extracted_at order.
+
+    Null keys and exact repeats are dropped, and rows of one key that differ
+    at the same extracted_at are skipped. A row starts a new version when it
+    differs from the key's version before it (the previous applied row, or
+    the dimension's current row for the first); the new version runs from
+    its extracted_at to the next change. The previous row per key comes from
+    a bucketed window (``previous_in_order``), so a key with very many
+    extracts is not one task.
+    """
+    rows = stage.filter(F.col(KEY).isNotNull()).select(KEY, *TRACKED, "extracted_at").distinct()
+    clashes = rows.groupBy(KEY, "extracted_at").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
+    rows = rows.join(clashes.select(KEY, "extracted_at"), [KEY, "extracted_at"], "left_anti")
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', extracted_at)")
+    rows = rows.withColumn("_values", F.struct(*TRACKED)).withColumn("_t", micros)
+    with_prev = previous_in_order(rows, KEY, "_t", "_values", "_prev", DAY_MICROS)
+    current = dim.filter(F.col("is_current")).select(KEY, F.struct(*TRACKED).alias("_cur"))
+    before = F.coalesce(F.col("_prev"), F.col("_cur"))
+    changes = with_prev.join(current, KEY, "left").filter(~F.col("_values").eqNullSafe(before))
+    changes = changes.select(KEY, *TRACKED, "extracted_at", (-F.col("_t")).alias("_neg_t"))
+    with_next = previous_in_order(
+        changes.withColumn("_ts", F.col("extracted_at")), KEY, "_neg_t", "_ts", "_next", DAY_MICROS
+    )
+    versions = with_next.select(
+        KEY, *TRACKED, F.col("extracted_at").alias("effective_date"), F.col("_next").alias("expiry_date"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+    first_change = changes.groupBy(KEY).agg(F.min("extracted_at").alias("_first"))
+    old = dim.select(*SCD2_COLUMNS).join(first_change, KEY, "left")
+    closes = F.col("is_current") & F.col("_first").isNotNull()
+    old = old.select(
+        KEY, *TRACKED, "effective_date",
+        F.when(closes, F.col("_first")).otherwise(F.col("expiry_date")).alias("expiry_date"),
+        F.when(closes, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+    )
+    return old.unionByName(versions)
+
+
+CUSTOMER_DIM_STREAM_SCD2_SQL = """
+WITH r0 AS (SELECT DISTINCT customer_id, name, address, phone_number, extracted_at FROM customer_stage WHERE customer_id IS NOT NULL),
+r AS (SELECT * FROM r0 WHERE (customer_id, extracted_at) IN
+        (SELECT (customer_id, extracted_at) FROM r0 GROUP BY 1 HAVING count(*) = 1)),
+cur AS (SELECT customer_id, name, address, phone_number FROM customer_dim WHERE is_current),
+lagged AS (SELECT r.*, lag(name) OVER w AS pn, lag(address) OVER w AS pa, lag(phone_number) OVER w AS pp,
+                  row_number() OVER w AS rn
+           FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at)),
+ch AS (SELECT l.customer_id, l.name, l.address, l.phone_number, l.extracted_at
+       FROM lagged l LEFT JOIN cur c USING (customer_id)
+       WHERE (l.rn = 1 AND (c.customer_id IS NULL OR l.name IS DISTINCT FROM c.name OR l.address IS DISTINCT FROM c.address
+                            OR l.phone_number IS DISTINCT FROM c.phone_number))
+          OR (l.rn > 1 AND (l.name IS DISTINCT FROM l.pn OR l.address IS DISTINCT FROM l.pa OR l.phone_number IS DISTINCT FROM l.pp))),
+v AS (SELECT *, lead(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS nxt FROM ch),
+fc AS (SELECT customer_id, min(extracted_at) AS f FROM ch GROUP BY 1)
+SELECT d.customer_id, d.name, d.address, d.phone_number, d.effective_date,
+       CASE WHEN d.is_current AND fc.f IS NOT NULL THEN fc.f ELSE d.expiry_date END AS expiry_date,
+       CASE WHEN d.is_current AND fc.f IS NOT NULL THEN false ELSE d.is_current END AS is_current
+FROM customer_dim d LEFT JOIN fc USING (customer_id)
+UNION ALL
+SELECT customer_id, name, address, phone_number, extracted_at, nxt, nxt IS NULL FROM v
+"""

@@ -42,12 +42,18 @@ def verify_schema(spark: SparkSession, root: str, name: str) -> StructType:
     return declared
 
 
+def stream_path(root: str, name: str) -> str:
+    """Glob for a table's files that works whether the table is one file or a folder of parts."""
+    path = table_path(root, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a declared table as a stream of new Parquet files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(stream_path(root, name))
 
 
 class Tables:

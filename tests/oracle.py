@@ -65,3 +65,11 @@ def assert_same_rows(df, con, sql: str, ordered: bool = False) -> int:
         extra = list((g - w).elements())[:5]
         assert g == w, f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}"
     return len(got)
+
+
+def assert_same_frames(got_df, want_df) -> None:
+    """Two DataFrames hold the same multiset of rows (nulls allowed)."""
+    got, want = Counter(rows_of_spark(got_df)), Counter(rows_of_spark(want_df))
+    missing = list((want - got).elements())[:5]
+    extra = list((got - want).elements())[:5]
+    assert got == want, f"missing {missing}; extra {extra}"
