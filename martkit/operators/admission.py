@@ -16,7 +16,8 @@ fold is evaluated as a parallel prefix over chunks:
    exact; it is computed with vectorised numpy, one group per chunk.
 2. Per key, the transfer tables (one small row per chunk) are composed in
    chunk order, giving each chunk's starting value.
-3. Every chunk replays its own requests from that value.
+3. Every chunk replays its own requests from that value, in one pass per
+   partition over rows sorted by (key, chunk, order).
 
 Each group holds at most ``chunk_width`` requests, however skewed the keys.
 """
@@ -57,21 +58,31 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_from": starts})
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_order")
-    value = int(pdf["_from"].iloc[0])
-    accepted = []
-    after = []
-    for eligible, q in zip(pdf["_eligible"].to_numpy(), pdf["_qty"].to_numpy()):
-        if eligible:
-            ok = bool(q <= value)
-            if ok:
-                value -= int(q)
-            accepted.append(ok)
-        else:
-            accepted.append(None)
-        after.append(value)
-    return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_order": pdf["_order"].to_numpy(), "_ok": accepted, "_after": after})
+def _replay_partitions(batches):
+    """Replay each (key, chunk) from its starting value; rows arrive sorted by key, chunk and order."""
+    group = None
+    value = 0
+    for pdf in batches:
+        keys = pdf["_key"].to_numpy()
+        chunks = pdf["_chunk"].to_numpy()
+        froms = pdf["_from"].to_numpy()
+        eligible = pdf["_eligible"].to_numpy()
+        qty = pdf["_qty"].to_numpy(dtype="float64", na_value=np.nan)
+        n = len(pdf)
+        accepted = np.full(n, None, dtype=object)
+        after = np.empty(n, dtype=np.int64)
+        for i in range(n):
+            g = (keys[i], chunks[i])
+            if g != group:
+                group = g
+                value = int(froms[i])
+            if eligible[i]:
+                ok = qty[i] <= value
+                if ok:
+                    value -= int(qty[i])
+                accepted[i] = bool(ok)
+            after[i] = value
+        yield pd.DataFrame({"_key": keys, "_order": pdf["_order"].to_numpy(), "_ok": accepted, "_after": after})
 
 
 def admit_in_order(
@@ -95,24 +106,30 @@ def admit_in_order(
     ).withColumn("_chunk", F.floor(F.col("_order") / F.lit(chunk_width)).cast("bigint"))
 
     chunks = ev.groupBy("_key", "_chunk").agg(F.first("_start").alias("_start"))
-    last_chunk = chunks.groupBy("_key").agg(F.max("_chunk").alias("_last"))
-    chunks = chunks.join(last_chunk, "_key")
-    needs_table = chunks.filter((F.col("_chunk") < F.col("_last")) & (F.col("_start") >= 0)).select("_key", "_chunk")
+    spans = chunks.groupBy("_key").agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last"))
+    chunks = chunks.join(spans, "_key")
+    # A key whose requests fit in one chunk starts it from its initial value;
+    # only keys spread over several chunks need transfer tables.
+    single = chunks.filter(F.col("_first") == F.col("_last")).select("_key", "_chunk", F.col("_start").alias("_from"))
+    multi = chunks.filter(F.col("_first") < F.col("_last"))
+    needs_table = multi.filter((F.col("_chunk") < F.col("_last")) & (F.col("_start") >= 0)).select("_key", "_chunk")
     tables = (
         ev.join(needs_table, ["_key", "_chunk"], "left_semi")
         .groupBy("_key", "_chunk")
         .applyInPandas(_transfer, "_key long, _chunk long, _table array<long>")
     )
-    starts = (
-        chunks.select("_key", "_chunk", "_start")
+    composed = (
+        multi.select("_key", "_chunk", "_start")
         .join(tables, ["_key", "_chunk"], "left")
         .groupBy("_key")
         .applyInPandas(_compose, "_key long, _chunk long, _from long")
     )
+    starts = single.unionByName(composed)
     decided = (
         ev.join(starts, ["_key", "_chunk"])
-        .groupBy("_key", "_chunk")
-        .applyInPandas(_replay, "_key long, _order long, _ok boolean, _after long")
+        .repartition("_key", "_chunk")
+        .sortWithinPartitions("_key", "_chunk", "_order")
+        .mapInPandas(_replay_partitions, "_key long, _order long, _ok boolean, _after long")
     )
     return decided.select(
         F.col("_key").alias(key), F.col("_order").alias(order), F.col("_ok").alias("accepted"), F.col("_after").alias("available_after")
