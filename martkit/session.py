@@ -1,7 +1,7 @@
 """Session settings and the shared folders jobs write to.
 
 Jobs never pick a machine-local folder: snapshots go under the output folder
-(``martkit.output.dir``, else the session's warehouse folder) and lineage cuts
+(``spark.martkit.output.dir``, else the session's warehouse folder) and lineage cuts
 and stream checkpoints go under ``spark.checkpoint.dir``.
 """
 
@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "martkit.output.dir"
+OUTPUT_DIR_KEY = "spark.martkit.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
