@@ -12,9 +12,10 @@ touch, so that each part is evaluated where its key lives:
    updates move stock by their quantity change without a test; deletes remove
    a pair's lines; a request on an order that does not exist at its seq finds
    nothing. These interact only within a product, so one sequential fold per
-   product (``applyInPandas``) decides them. Its input is that product's
-   requests and the current lines of the pairs those requests name, so its
-   size is bounded by the requests, not by the order-line table.
+   product decides them. Rows are hash-partitioned by product and sorted
+   (initial lines first, then seq), and ``mapInPandas`` streams them through
+   the fold with the state carried between Arrow batches; the state holds
+   only the lines of the pairs the product's requests name.
 3. Line counts for get and cancel requests are read from the per-pair
    line-count changes the fold emits, at each request's seq.
 
@@ -66,58 +67,72 @@ def order_lives(reqs: DataFrame, orders: DataFrame, customers: DataFrame) -> tup
     return lives, created
 
 
-def _fold_product(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential fold over one product's events (requests and initial lines)."""
-    lines = pdf[pdf["kind"] == "line"]
-    events = pdf[pdf["kind"] == "request"].sort_values("seq")
-    pairs: dict[int, dict[int, int]] = {}
-    for o, line_id, q in zip(lines["order_id"], lines["line_id"], lines["quantity"]):
-        pairs.setdefault(int(o), {})[int(line_id)] = int(q)
-    known = bool(pdf["product_known"].iloc[0])
-    stock = int(pdf["stock"].iloc[0]) if known else None
-    reorder = int(pdf["reorder"].iloc[0]) if known else None
-    out = []
-    for row in events.itertuples(index=False):
+class _ProductState:
+    """Stock and the present lines of one product's pairs, as the fold walks its events."""
+
+    def __init__(self, row):
+        self.known = bool(row.product_known)
+        self.stock = int(row.stock) if self.known else None
+        self.reorder = int(row.reorder) if self.known else None
+        self.pairs: dict[int, dict[int, int]] = {}
+
+    def apply(self, row):
+        """Decide one request; returns (status, lines_affected, changed_order, changed_count)."""
         alive = bool(row.order_known) and (pd.isna(row.born) or row.born < row.seq) and (pd.isna(row.died) or row.seq < row.died)
         o = None if pd.isna(row.order_id) else int(row.order_id)
-        status, affected, changed = None, 0, None
+        has_product = not pd.isna(row.product_id)
         if row.action == "insert":
             q = None if pd.isna(row.quantity) else int(row.quantity)
             if not alive:
-                status = "unknown_order"
-            elif not known or pd.isna(row.product_id):
-                status = "unknown_product"
-            elif q is None or q < 1:
-                status = "bad_quantity"
-            elif q <= stock - reorder:
-                stock -= q
-                pairs.setdefault(o, {})[int(row.new_line_id)] = q
-                status, affected, changed = "ok", 1, len(pairs[o])
-            else:
-                status = "insufficient_stock"
-        elif row.action == "update":
-            present = pairs.get(o, {}) if alive and not pd.isna(row.product_id) else {}
-            if not present:
-                status = "not_found"
-            else:
-                status, affected = "ok", len(present)
-                if not pd.isna(row.quantity):
-                    q = int(row.quantity)
-                    delta = sum(q - old for old in present.values())
-                    for line_id in present:
-                        present[line_id] = q
-                    if known:
-                        stock -= delta
-        elif row.action == "delete":
-            present = pairs.get(o, {}) if alive and not pd.isna(row.product_id) else {}
-            affected = len(present)
-            status = "ok" if affected else "not_found"
-            if affected:
-                pairs[o] = {}
-                changed = 0
-        out.append((row.seq, status, affected, stock, o if changed is not None else None, changed))
-    frame = pd.DataFrame(out, columns=["seq", "status", "lines_affected", "stock_after", "changed_order", "changed_count"])
-    return frame.astype({"seq": np.int64, "lines_affected": np.int32})
+                return "unknown_order", 0, None, None
+            if not self.known or not has_product:
+                return "unknown_product", 0, None, None
+            if q is None or q < 1:
+                return "bad_quantity", 0, None, None
+            if q > self.stock - self.reorder:
+                return "insufficient_stock", 0, None, None
+            self.stock -= q
+            lines = self.pairs.setdefault(o, {})
+            lines[int(row.new_line_id)] = q
+            return "ok", 1, o, len(lines)
+        present = self.pairs.get(o, {}) if alive and has_product else {}
+        if not present:
+            return "not_found", 0, None, None
+        if row.action == "update":
+            if not pd.isna(row.quantity):
+                q = int(row.quantity)
+                delta = sum(q - old for old in present.values())
+                for line_id in present:
+                    present[line_id] = q
+                if self.known:
+                    self.stock -= delta
+            return "ok", len(present), None, None
+        affected = len(present)
+        self.pairs[o] = {}
+        return "ok", affected, o, 0
+
+
+def _fold_partitions(batches):
+    """Sequential fold per product over rows sorted by product, initial lines first, then seq.
+
+    State is carried across Arrow batches, so a product's events stream
+    through the fold instead of being gathered into one frame.
+    """
+    product = object()
+    state = None
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            key = None if pd.isna(row.product_id) else int(row.product_id)
+            if key != product or state is None:
+                product, state = key, _ProductState(row)
+            if row.kind == "line":
+                state.pairs.setdefault(int(row.order_id), {})[int(row.line_id)] = int(row.quantity)
+                continue
+            status, affected, changed_order, changed_count = state.apply(row)
+            out.append((row.seq, status, affected, state.stock, changed_order, changed_count))
+        frame = pd.DataFrame(out, columns=["seq", "status", "lines_affected", "stock_after", "changed_order", "changed_count"])
+        yield frame.astype({"seq": np.int64, "lines_affected": np.int32, "stock_after": "Int32", "changed_order": "Int64", "changed_count": "Int32"})
 
 
 def order_maintenance(
@@ -156,7 +171,14 @@ def order_maintenance(
         "kind", "seq", "action", "order_id", "product_id", "quantity", "line_id", "new_line_id", "born", "died",
         "order_known", "product_known", "stock", "reorder",
     ]
-    folded = fold_input.select(*fold_cols).groupBy("product_id").applyInPandas(_fold_product, _FOLD_SCHEMA)
+    folded = (
+        fold_input.select(*fold_cols)
+        .withColumn("_first", F.when(F.col("kind") == "line", 0).otherwise(1))
+        .repartition("product_id")
+        .sortWithinPartitions("product_id", "_first", "seq")
+        .drop("_first")
+        .mapInPandas(_fold_partitions, _FOLD_SCHEMA)
+    )
 
     # Line counts per pair over time: initial counts, then the fold's changes.
     all_initial = unique_lines(lines).groupBy("order_id", "product_id").agg(F.count("*").cast("int").alias("_count")).withColumn(
