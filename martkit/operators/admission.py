@@ -10,10 +10,11 @@ requests of a key are cut into chunks of consecutive order values, and the
 fold is evaluated as a parallel prefix over chunks:
 
 1. For every chunk except a key's last, a transfer table maps each possible
-   available value at the chunk's start (0 .. the key's initial available)
-   to the value at its end. Available stock never rises and never goes below
-   zero once admission starts at a non-negative value, so this table is
-   exact; it is computed with vectorised numpy, one group per chunk.
+   available value at the chunk's start to the value at its end. Without
+   unconditional shifts the available amount never rises and never goes
+   below min(start, 0), so the possible values are min(start, 0) .. start;
+   shifts widen that range by their sums. The table is exact and computed
+   with vectorised numpy, one group per chunk.
 2. Per key, the transfer tables (one small row per chunk) are composed in
    chunk order, giving each chunk's starting value.
 3. Every chunk replays its own requests from that value, in one pass per
@@ -31,14 +32,17 @@ from pyspark.sql import functions as F
 
 
 def _transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Map every starting available value in [0, start] to the value after this chunk."""
+    """Map every starting available value in [lo, hi] to the value after this chunk."""
     pdf = pdf.sort_values("_order")
-    start = int(pdf["_start"].iloc[0])
-    values = np.arange(start + 1, dtype=np.int64)
-    inverse = np.arange(start + 1, dtype=np.int64)
-    quantities = pdf.loc[pdf["_eligible"], "_qty"].to_numpy(dtype=np.int64)
-    for i, q in enumerate(quantities):
-        values = np.where(values >= q, values - q, values)
+    lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
+    values = np.arange(lo, hi + 1, dtype=np.int64)
+    inverse = np.arange(hi - lo + 1, dtype=np.int64)
+    ops = pdf[pdf["_eligible"] | (pdf["_shift"] != 0)]
+    for i, (eligible, q, shift) in enumerate(zip(ops["_eligible"], ops["_qty"], ops["_shift"])):
+        if eligible:
+            values = np.where(values >= q, values - int(q), values)
+        else:
+            values = values + int(shift)
         if i % 64 == 63 and len(values) > 64:
             values, idx = np.unique(values, return_inverse=True)
             inverse = idx[inverse]
@@ -50,11 +54,12 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     """Starting available value of each chunk of one key."""
     pdf = pdf.sort_values("_chunk")
     value = int(pdf["_start"].iloc[0])
+    lo = int(pdf["_lo"].iloc[0])
     starts = []
     for table in pdf["_table"]:
         starts.append(value)
-        if table is not None and value >= 0:
-            value = int(table[value])
+        if table is not None:
+            value = int(table[value - lo])
     return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_from": starts})
 
 
@@ -68,6 +73,7 @@ def _replay_partitions(batches):
         froms = pdf["_from"].to_numpy()
         eligible = pdf["_eligible"].to_numpy()
         qty = pdf["_qty"].to_numpy(dtype="float64", na_value=np.nan)
+        shifts = pdf["_shift"].to_numpy()
         n = len(pdf)
         accepted = np.full(n, None, dtype=object)
         after = np.empty(n, dtype=np.int64)
@@ -81,12 +87,15 @@ def _replay_partitions(batches):
                 if ok:
                     value -= int(qty[i])
                 accepted[i] = bool(ok)
+            else:
+                value += int(shifts[i])
             after[i] = value
         yield pd.DataFrame({"_key": keys, "_order": pdf["_order"].to_numpy(), "_ok": accepted, "_after": after})
 
 
 def admit_in_order(
-    events: DataFrame, key: str, order: str, qty: str, eligible: str, start: str, chunk_width: int = 1 << 16
+    events: DataFrame, key: str, order: str, qty: str, eligible: str, start: str, chunk_width: int = 1 << 16,
+    shift: str | None = None, max_table: int = 1 << 22,
 ) -> DataFrame:
     """Decide eligible requests per ``key`` in ``order`` against available stock ``start``.
 
@@ -96,6 +105,12 @@ def admit_in_order(
     its rows. Returns (key, order, accepted, available_after): ``accepted``
     is null for ineligible rows, ``available_after`` is the available amount
     after the row.
+
+    With ``shift``, ineligible rows may also move the available amount
+    unconditionally by that column's value (positive or negative). Transfer
+    tables then span the key's reachable range: from min(start, 0) plus all
+    negative shifts to start plus all positive shifts. A key whose range
+    exceeds ``max_table`` values is replayed as one chunk instead.
     """
     ev = events.select(
         F.col(key).alias("_key"),
@@ -103,23 +118,35 @@ def admit_in_order(
         F.col(qty).cast("bigint").alias("_qty"),
         F.coalesce(F.col(eligible), F.lit(False)).alias("_eligible"),
         F.col(start).cast("bigint").alias("_start"),
-    ).withColumn("_chunk", F.floor(F.col("_order") / F.lit(chunk_width)).cast("bigint"))
+        (F.coalesce(F.col(shift).cast("bigint"), F.lit(0)) if shift else F.lit(0).cast("bigint")).alias("_shift"),
+    )
+    shifted = F.when(F.col("_eligible"), F.lit(0)).otherwise(F.col("_shift"))
+    ranges = ev.groupBy("_key").agg(
+        (F.least(F.first("_start"), F.lit(0)) + F.sum(F.least(shifted, F.lit(0)))).alias("_lo"),
+        (F.first("_start") + F.sum(F.greatest(shifted, F.lit(0)))).alias("_hi"),
+    )
+    wide = (F.col("_hi") - F.col("_lo")) >= max_table
+    ev = ev.join(ranges, "_key").withColumn(
+        "_chunk", F.when(wide, F.lit(0)).otherwise(F.floor(F.col("_order") / F.lit(chunk_width))).cast("bigint")
+    )
 
-    chunks = ev.groupBy("_key", "_chunk").agg(F.first("_start").alias("_start"))
+    chunks = ev.groupBy("_key", "_chunk").agg(
+        F.first("_start").alias("_start"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi")
+    )
     spans = chunks.groupBy("_key").agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last"))
     chunks = chunks.join(spans, "_key")
     # A key whose requests fit in one chunk starts it from its initial value;
     # only keys spread over several chunks need transfer tables.
     single = chunks.filter(F.col("_first") == F.col("_last")).select("_key", "_chunk", F.col("_start").alias("_from"))
     multi = chunks.filter(F.col("_first") < F.col("_last"))
-    needs_table = multi.filter((F.col("_chunk") < F.col("_last")) & (F.col("_start") >= 0)).select("_key", "_chunk")
+    needs_table = multi.filter(F.col("_chunk") < F.col("_last")).select("_key", "_chunk")
     tables = (
         ev.join(needs_table, ["_key", "_chunk"], "left_semi")
         .groupBy("_key", "_chunk")
         .applyInPandas(_transfer, "_key long, _chunk long, _table array<long>")
     )
     composed = (
-        multi.select("_key", "_chunk", "_start")
+        multi.select("_key", "_chunk", "_start", "_lo")
         .join(tables, ["_key", "_chunk"], "left")
         .groupBy("_key")
         .applyInPandas(_compose, "_key long, _chunk long, _from long")

@@ -11,11 +11,13 @@ touch, so that each part is evaluated where its key lives:
 2. Stock and lines, per product. Inserts take stock only when it suffices;
    updates move stock by their quantity change without a test; deletes remove
    a pair's lines; a request on an order that does not exist at its seq finds
-   nothing. These interact only within a product, so one sequential fold per
-   product decides them. Rows are hash-partitioned by product and sorted
-   (initial lines first, then seq), and ``mapInPandas`` streams them through
-   the fold with the state carried between Arrow batches; the state holds
-   only the lines of the pairs the product's requests name.
+   nothing. Stock admission runs as the chunked parallel prefix of
+   ``martkit.operators.admission`` (updates as unconditional shifts), and the
+   pair effects (lines matched, quantity change) as a streamed pass per
+   (order, product). The two depend on each other, so they are iterated to
+   their fixed point, which is the sequential result (see
+   ``_decide_in_parallel``). A streamed sequential fold per product remains
+   as the fallback when the iteration does not settle.
 3. Line counts for get and cancel requests are read from the per-pair
    line-count changes the fold emits, at each request's seq.
 
@@ -31,8 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import norm
+from martkit.operators.admission import admit_in_order
 from martkit.operators.ranking import position_in_group
 from martkit.operators.rows import unique_lines
+from martkit.session import checkpoint_dir
 from martkit.sources.tables import Tables
 
 OUTCOME_COLUMNS = ["seq", "action", "order_id", "product_id", "status", "new_order_id", "lines_affected", "stock_after"]
@@ -135,9 +139,125 @@ def _fold_partitions(batches):
         yield frame.astype({"seq": np.int64, "lines_affected": np.int32, "stock_after": "Int32", "changed_order": "Int64", "changed_count": "Int32"})
 
 
+def _pair_partitions(batches):
+    """Per (order, product) pair: line count and quantity sum through its requests.
+
+    Rows arrive sorted by pair and seq, carrying the pair's initial count and
+    sum. After an update with a quantity all present lines hold it, so the
+    pair is fully described by (count, sum).
+    """
+    pair = None
+    n = total = 0
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            key = (int(row.order_id), int(row.product_id))
+            if key != pair:
+                pair, n, total = key, int(row.n0), int(row.s0)
+            affected, delta, changed = 0, 0, None
+            admitted = row.accepted is not None and not pd.isna(row.accepted) and bool(row.accepted)
+            if row.action == "insert":
+                if admitted:
+                    n, total = n + 1, total + int(row.quantity)
+                    affected, changed = 1, n
+            elif row.alive and n > 0:
+                affected = n
+                if row.action == "update":
+                    if not pd.isna(row.quantity):
+                        q = int(row.quantity)
+                        delta = n * q - total
+                        total = n * q
+                else:
+                    n, total, changed = 0, 0, 0
+            out.append((row.seq, affected, delta, changed))
+        frame = pd.DataFrame(out, columns=["seq", "lines_affected", "delta", "changed_count"])
+        yield frame.astype({"seq": np.int64, "lines_affected": np.int32, "delta": np.int64, "changed_count": "Int32"})
+
+
+def _decide_in_parallel(events: DataFrame, initial: DataFrame, max_rounds: int, chunk_width: int) -> DataFrame | None:
+    """Product-scoped decisions by iterating stock admission and pair effects to their fixed point.
+
+    Admission needs each update's stock change, and an update's change
+    depends on which earlier inserts of its pair were admitted. Starting from
+    admission without update changes, each round recomputes the pair effects
+    from the current admissions and then the admissions from those changes.
+    If a round admits exactly what the previous one did, the decisions are
+    the sequential ones: at the first request where they differed, both would
+    see the same earlier decisions and so decide alike. Each round fixes at
+    least the earliest wrong decision; returns None if ``max_rounds`` is not
+    enough, so the caller can fall back to the sequential fold.
+    """
+    checkpoint_dir(events.sparkSession)
+    pair_cols = ["order_id", "product_id"]
+    init = initial.groupBy(*pair_cols).agg(F.count("*").alias("n0"), F.sum("quantity").alias("s0"))
+    in_pairs = (
+        events.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        .join(init, pair_cols, "left")
+        .select("seq", "action", *pair_cols, "quantity", "alive",
+                F.coalesce("n0", F.lit(0)).alias("n0"), F.coalesce("s0", F.lit(0)).alias("s0"))
+    )
+    stocked = events.filter(F.col("product_known")).select(
+        "seq", "product_id", "quantity", "_eligible", (F.col("stock") - F.col("reorder")).alias("_start"), "reorder", "action"
+    )
+
+    def admit(shifts: DataFrame | None) -> DataFrame:
+        frame = stocked
+        if shifts is not None:
+            frame = frame.join(shifts, "seq", "left").withColumn(
+                "_shift", F.when(F.col("action") == "update", -F.coalesce(F.col("delta"), F.lit(0)))
+            )
+        return admit_in_order(
+            frame, "product_id", "seq", "quantity", "_eligible", "_start", chunk_width,
+            shift="_shift" if shifts is not None else None,
+        ).drop("product_id").checkpoint()
+
+    def pair_effects(admitted: DataFrame) -> DataFrame:
+        return (
+            in_pairs.join(admitted.select("seq", "accepted"), "seq", "left")
+            .repartition(*pair_cols)
+            .sortWithinPartitions(*pair_cols, "seq")
+            .mapInPandas(_pair_partitions, "seq long, lines_affected int, delta long, changed_count int")
+        )
+
+    admitted = admit(None)
+    for _ in range(max_rounds):
+        effects = pair_effects(admitted).checkpoint()
+        again = admit(effects.select("seq", "delta"))
+        moved = again.join(admitted.select("seq", F.col("accepted").alias("_was")), "seq").filter(
+            ~F.col("accepted").eqNullSafe(F.col("_was"))
+        ).count()
+        admitted = again
+        if moved == 0:
+            break
+    else:
+        return None
+    decided = events.join(admitted, "seq", "left").join(effects, "seq", "left")
+    status = (
+        F.when(F.col("action") == "insert", F.coalesce("_pre", F.when(F.col("accepted"), "ok").otherwise("insufficient_stock")))
+        .when(F.coalesce("lines_affected", F.lit(0)) > 0, "ok")
+        .otherwise("not_found")
+    )
+    return decided.select(
+        "seq", status.alias("status"),
+        F.when(F.col("action") == "insert", F.when(F.col("accepted"), 1).otherwise(0))
+        .otherwise(F.coalesce("lines_affected", F.lit(0))).cast("int").alias("lines_affected"),
+        (F.col("available_after") + F.col("reorder")).cast("int").alias("stock_after"),
+        F.when(F.col("changed_count").isNotNull(), F.col("order_id")).alias("changed_order"),
+        F.col("changed_count"),
+    )
+
+
 def order_maintenance(
-    requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame
+    requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame,
+    parallel: bool = True, max_rounds: int = 12, chunk_width: int = 1 << 16, fallback: bool = True,
 ) -> DataFrame:
+    """Outcome of every request; see the module notes.
+
+    With ``parallel`` the product-scoped requests are decided by the
+    fixed-point iteration of ``_decide_in_parallel``; otherwise, or when it
+    does not settle within ``max_rounds``, by the streamed sequential fold
+    (with ``fallback=False`` that case raises instead).
+    """
     reqs = requests.select(
         "seq", norm("action").alias("action"), "order_id", "product_id", "customer_id", "quantity"
     )
@@ -171,7 +291,31 @@ def order_maintenance(
         "kind", "seq", "action", "order_id", "product_id", "quantity", "line_id", "new_line_id", "born", "died",
         "order_known", "product_known", "stock", "reorder",
     ]
-    folded = (
+    alive_at = F.col("order_known") & (F.col("born").isNull() | (F.col("born") < F.col("seq"))) & (
+        F.col("died").isNull() | (F.col("seq") < F.col("died"))
+    )
+    pre = (
+        F.when(~alive_at, "unknown_order")
+        .when(~F.col("product_known") | F.col("product_id").isNull(), "unknown_product")
+        .when(F.col("quantity").isNull() | (F.col("quantity") < 1), "bad_quantity")
+    )
+    staged = (
+        events.join(catalogue, "product_id", "left")
+        .withColumn("product_known", F.coalesce("product_known", F.lit(False)))
+        .withColumn("alive", alive_at)
+        .withColumn("_pre", F.when(F.col("action") == "insert", pre))
+        .withColumn("_eligible", (F.col("action") == "insert") & F.col("_pre").isNull())
+    )
+    folded = _decide_in_parallel(staged, initial, max_rounds, chunk_width) if parallel else None
+    if folded is None:
+        if parallel and not fallback:
+            raise RuntimeError(f"order decisions did not settle within {max_rounds} rounds")
+        folded = _sequential_decisions(fold_input, fold_cols)
+    return _assemble(reqs, folded, product_reqs, lines, life, created)
+
+
+def _sequential_decisions(fold_input: DataFrame, fold_cols: list[str]) -> DataFrame:
+    return (
         fold_input.select(*fold_cols)
         .withColumn("_first", F.when(F.col("kind") == "line", 0).otherwise(1))
         .repartition("product_id")
@@ -180,6 +324,11 @@ def order_maintenance(
         .mapInPandas(_fold_partitions, _FOLD_SCHEMA)
     )
 
+
+def _assemble(
+    reqs: DataFrame, folded: DataFrame, product_reqs: DataFrame, lines: DataFrame, life: DataFrame, created: DataFrame
+) -> DataFrame:
+    """One outcome row per request from the product decisions, the order lives and the creates."""
     # Line counts per pair over time: initial counts, then the fold's changes.
     all_initial = unique_lines(lines).groupBy("order_id", "product_id").agg(F.count("*").cast("int").alias("_count")).withColumn(
         "_at", F.lit(None).cast("bigint")

@@ -86,3 +86,39 @@ def test_sample_offered_products(spark, root):
     assert {r.product_id for r in a} <= eligible and {r.product_id for r in a} != {r.product_id for r in c}
     everything = m.sample_offered_products(t.products, 10**6, seed=3).collect()
     assert {r.product_id for r in everything} == eligible
+
+
+def sequential_with_shifts(rows, starts):
+    """rows: (key, order, qty, eligible, shift); shifts apply to ineligible rows."""
+    avail = dict(starts)
+    out = {}
+    for key, order, qty, eligible, shift in sorted(rows, key=lambda r: (r[0], r[1])):
+        ok = None
+        if eligible:
+            ok = qty <= avail[key]
+            if ok:
+                avail[key] -= qty
+        else:
+            avail[key] += shift
+        out[(key, order)] = (ok, avail[key])
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=7))
+def test_chunked_admission_with_shifts_equals_sequential_fold(spark, seed, width):
+    rnd = random.Random(seed)
+    starts = {k: rnd.randint(-3, 20) for k in range(3)}
+    rows = []
+    for order in range(50):
+        key = rnd.choice([0, 0, 0, 1, 2])
+        eligible = rnd.random() > 0.35
+        rows.append((key, order, rnd.randint(1, 9), eligible, 0 if eligible else rnd.randint(-6, 6)))
+    df = spark.createDataFrame(
+        [(k, o, q, e, sh, starts[k]) for k, o, q, e, sh in rows], "k long, o long, q int, e boolean, sh int, s int"
+    )
+    got = {
+        (r.k, r.o): (r.accepted, r.available_after)
+        for r in admit_in_order(df, "k", "o", "q", "e", "s", chunk_width=width, shift="sh").collect()
+    }
+    assert got == sequential_with_shifts(rows, starts)
