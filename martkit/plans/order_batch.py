@@ -250,13 +250,17 @@ def _decide_in_parallel(events: DataFrame, initial: DataFrame, max_rounds: int,
 def order_maintenance(
     requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame,
     parallel: bool = True, max_rounds: int = 12, chunk_width: int = 1 << 16, fallback: bool = True,
+    hot_threshold: int = 1 << 16,
 ) -> DataFrame:
     """Outcome of every request; see the module notes.
 
-    With ``parallel`` the product-scoped requests are decided by the
-    fixed-point iteration of ``_decide_in_parallel``; otherwise, or when it
-    does not settle within ``max_rounds``, by the streamed sequential fold
-    (with ``fallback=False`` that case raises instead).
+    Products are independent here, so they are routed by volume: a product
+    with more than ``hot_threshold`` requests is decided by the fixed-point
+    iteration of ``_decide_in_parallel`` (with ``parallel``), every other
+    product by the streamed sequential fold in one pass, whose per-product
+    work the threshold bounds. If the iteration does not settle within
+    ``max_rounds`` the hot products also take the sequential fold (with
+    ``fallback=False`` that case raises instead).
     """
     reqs = requests.select(
         "seq", norm("action").alias("action"), "order_id", "product_id", "customer_id", "quantity"
@@ -306,11 +310,23 @@ def order_maintenance(
         .withColumn("_pre", F.when(F.col("action") == "insert", pre))
         .withColumn("_eligible", (F.col("action") == "insert") & F.col("_pre").isNull())
     )
-    folded = _decide_in_parallel(staged, initial, max_rounds, chunk_width) if parallel else None
-    if folded is None:
-        if parallel and not fallback:
-            raise RuntimeError(f"order decisions did not settle within {max_rounds} rounds")
+    hot = (
+        product_reqs.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("_n"))
+        .filter(F.col("_n") > hot_threshold).select("product_id")
+    )
+    if not parallel or hot.isEmpty():
         folded = _sequential_decisions(fold_input, fold_cols)
+    else:
+        in_parallel = _decide_in_parallel(
+            staged.join(hot, "product_id", "left_semi"), initial.join(hot, "product_id", "left_semi"), max_rounds, chunk_width
+        )
+        if in_parallel is None:
+            if not fallback:
+                raise RuntimeError(f"order decisions did not settle within {max_rounds} rounds")
+            folded = _sequential_decisions(fold_input, fold_cols)
+        else:
+            rest = _sequential_decisions(fold_input.join(hot, "product_id", "left_anti"), fold_cols)
+            folded = in_parallel.unionByName(rest)
     return _assemble(reqs, folded, product_reqs, lines, life, created)
 
 
