@@ -5,7 +5,9 @@ product bucket, then re-decides every product it touched from that
 product's whole logged history in seq order, so a late request with a
 smaller seq is decided before the larger ones exactly as in the batch job.
 Outcomes are appended per batch; the current outcome of a request is the
-one from the latest batch that decided it.
+one from the latest batch that decided it. The per-product stock state
+(stock after the product's last decided request) is kept the same way, one
+state folder per batch for the products it touched.
 """
 
 from __future__ import annotations
@@ -45,10 +47,19 @@ def admit_batches(spark: SparkSession, orders: DataFrame, products: DataFrame, t
         )
         outcomes = order_line_insert_outcomes(history.drop("_bucket", "batch_id"), orders, products)
         write_batch(outcomes.select(*STREAM_OUTCOME_COLUMNS), f"{target}/outcomes", batch_id)
+        stock = outcomes.filter(F.col("stock_after").isNotNull()).groupBy("product_id").agg(
+            F.max_by("stock_after", "seq").alias("stock"), F.max("seq").alias("last_seq")
+        )
+        write_batch(stock, f"{target}/stock", batch_id)
 
     return admit
 
 
+def read_stock(spark: SparkSession, target: str) -> DataFrame:
+    """Per-product stock state after the last finished batch: (product_id, stock, last_seq)."""
+    return latest_per_key(spark.read.parquet(f"{target}/stock"), "product_id")
+
+
 def read_outcomes(spark: SparkSession, target: str) -> DataFrame:
     return latest_per_key(spark.read.parquet(f"{target}/outcomes"), "seq").select(*STREAM_OUTCOME_COLUMNS)
 

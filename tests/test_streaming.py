@@ -79,6 +79,10 @@ def test_order_stream_late_rows_and_restart(spark, root, scratch):
     got = ors.read_outcomes(spark, target)
     want = order_line_insert_outcomes(t.order_requests, t.order_headers, t.products).select(*ors.STREAM_OUTCOME_COLUMNS)
     assert_same_frames(got, want)
+    final_stock = want.filter("stock_after IS NOT NULL").groupBy("product_id").agg(
+        F.max_by("stock_after", "seq").alias("stock"), F.max("seq").alias("last_seq")
+    )
+    assert_same_frames(ors.read_stock(spark, target), final_stock)
 
 
 def test_order_stream_runner_matches_batch(spark, odd_root):
