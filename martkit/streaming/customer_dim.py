@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martkit.plans.history import KEY, SCD2_COLUMNS, customer_dim_from_extracts
 from martkit.session import checkpoint_dir, fresh_path, output_dir
 from martkit.sources.schemas import SCHEMAS
+from martkit.sources.sinks import write_snapshot
 from martkit.sources.tables import Tables, read_stream
 from martkit.streaming.deltas import bucket_of, latest_per_key, read_log, write_batch
 
@@ -39,6 +40,11 @@ def read_dimension(spark: SparkSession, dim: DataFrame, target: str) -> DataFram
     return dim.select(*SCD2_COLUMNS).join(latest.select(KEY).distinct(), KEY, "left_anti").unionByName(latest)
 
 
+def compact_dimension(spark: SparkSession, dim: DataFrame, target: str, path: str) -> DataFrame:
+    """Write the merged dimension (base plus latest versions of touched keys) as one snapshot at ``path``."""
+    return write_snapshot(read_dimension(spark, dim, target), path)
+
+
 def keep_dimension_current(
     spark: SparkSession, stage_stream: DataFrame, dim: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ):
@@ -54,4 +60,4 @@ def run_customer_dim_stream_scd2(spark: SparkSession, root: str) -> DataFrame:
     checkpoint = fresh_path(checkpoint_dir(spark), "customer_dim_stream")
     query = keep_dimension_current(spark, read_stream(spark, root, "customer_stage"), t.customer_dim, target, checkpoint)
     query.awaitTermination()
-    return read_dimension(spark, t.customer_dim, target)
+    return compact_dimension(spark, t.customer_dim, target, target + "/dimension")
