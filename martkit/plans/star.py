@@ -17,7 +17,7 @@ from martkit.functions.dates import yyyymmdd
 from martkit.operators.rows import unique_lines_by_order
 from martkit.plans.calendars import date_dimension, write_date_dimension
 from martkit.session import output_dir
-from martkit.sources.sinks import write_partitions
+from martkit.sources.sinks import spread_for_partitioned_write, write_partitions
 from martkit.sources.tables import Tables
 
 FACT_COLUMNS = [
@@ -71,7 +71,7 @@ def write_sales_star(fact: DataFrame, orders: DataFrame, target: str) -> DataFra
     """Write the date dimension and the fact partitioned by order month; reruns replace rewritten months."""
     write_date_dimension(date_dimension(orders), f"{target}/date_dimension")
     by_month = fact.withColumn("order_month", F.date_format("order_date", "yyyyMM"))
-    write_partitions(by_month.repartition("order_month"), f"{target}/sales_fact", ["order_month"])
+    write_partitions(spread_for_partitioned_write(by_month, "order_month", "line_id"), f"{target}/sales_fact", ["order_month"])
     return fact.select(*FACT_COLUMNS)
 
 

@@ -23,3 +23,21 @@ def test_fact_months_replace_on_rerun(spark, root, scratch):
     star.write_sales_star(fact, t.order_headers, target)
     star.write_sales_star(fact, t.order_headers, target)
     assert spark.read.parquet(f"{target}/sales_fact").count() == fact.count()
+
+
+def test_spread_gives_large_values_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from martkit.sources.sinks import spread_for_partitioned_write
+
+    df = spark.range(1000).select(F.when(F.col("id") < 900, "big").otherwise("small").alias("day"), F.col("id").alias("k"))
+    spread = spread_for_partitioned_write(df, "day", "k", rows_per_file=100)
+    # Adaptive execution would merge these tiny partitions; real days and months are far above its target size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = spread.groupBy("day", F.spark_partition_id().alias("p")).count().groupBy("day").count()
+        tasks = {r.day: r["count"] for r in per_task.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks["small"] == 1 and tasks["big"] > 1
+    assert spread.count() == 1000
