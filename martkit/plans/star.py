@@ -75,6 +75,81 @@ def write_sales_star(fact: DataFrame, orders: DataFrame, target: str) -> DataFra
     return fact.select(*FACT_COLUMNS)
 
 
+def late_arriving_orders(orders: DataFrame, days: int = 10) -> DataFrame:
+    """Per order month: orders, those loaded more than ``days`` days after their order date, and the largest lag."""
+    lag = F.datediff(F.to_date("loaded_at"), F.to_date("order_date"))
+    return orders.groupBy(F.date_format("order_date", "yyyy-MM").alias("order_month")).agg(
+        F.count("*").alias("orders"),
+        F.count(F.when(lag > days, 1)).alias("late_orders"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+LATE_ARRIVING_ORDERS_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders,
+       count(*) FILTER (WHERE date_diff('day', CAST(order_date AS DATE), CAST(loaded_at AS DATE)) > 10) AS late_orders,
+       max(date_diff('day', CAST(order_date AS DATE), CAST(loaded_at AS DATE))) AS max_lag_days
+FROM order_headers GROUP BY 1
+"""
+
+
+def months_loaded_since(orders: DataFrame, since=None, window_days: int = 30) -> DataFrame:
+    """Order months (yyyyMM) of orders loaded at or after ``since``.
+
+    Without ``since`` the cut is ``window_days`` before the latest load.
+    """
+    cut = (
+        F.lit(str(since)).cast("timestamp_ntz")
+        if since is not None
+        else orders.select(F.max("loaded_at")).scalar() - F.expr(f"INTERVAL {int(window_days)} DAYS")
+    )
+    return orders.filter(F.col("loaded_at") >= cut).select(F.date_format("order_date", "yyyyMM").alias("order_month")).distinct()
+
+
+def sales_star_refresh(lines: DataFrame, orders: DataFrame, dim: DataFrame, addresses: DataFrame, since=None) -> DataFrame:
+    """Fact rows of the order months that rows loaded since ``since`` touch, ready to replace those months.
+
+    Late orders change old months; rebuilding only the touched months and
+    overwriting just their partitions keeps a refresh proportional to what
+    arrived, not to the whole history.
+    """
+    months = months_loaded_since(orders, since)
+    touched = orders.join(months, F.date_format(orders["order_date"], "yyyyMM") == months["order_month"], "left_semi")
+    return sales_fact(lines, touched, dim, addresses).withColumn("order_month", F.date_format("order_date", "yyyyMM"))
+
+
+SALES_STAR_REFRESH_SQL = """
+WITH m AS (SELECT DISTINCT strftime(order_date, '%Y%m') AS order_month FROM order_headers
+           WHERE loaded_at >= (SELECT max(loaded_at) FROM order_headers) - INTERVAL 30 DAY),
+o AS (SELECT * FROM order_headers WHERE strftime(order_date, '%Y%m') IN (SELECT order_month FROM m)),
+v AS (
+  SELECT o.order_id, max(d.effective_date) AS customer_version
+  FROM o JOIN (SELECT DISTINCT customer_id, effective_date, expiry_date FROM customer_dim) d
+    ON d.customer_id = o.customer_id AND d.effective_date <= o.order_date
+   AND (d.expiry_date IS NULL OR o.order_date < d.expiry_date)
+  GROUP BY o.order_id)
+SELECT l.line_id, l.order_id, CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS sk_date, o.customer_id,
+       v.customer_version, l.product_id, l.order_qty, l.line_total, a.country_name AS ship_country
+FROM (SELECT DISTINCT * FROM order_lines) l
+JOIN o ON o.order_id = l.order_id
+LEFT JOIN v ON v.order_id = o.order_id
+LEFT JOIN addresses a ON a.address_id = o.ship_to_address_id
+"""
+
+
+def run_late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
+    return late_arriving_orders(Tables(spark, root).order_headers)
+
+
+def run_sales_star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    refreshed = sales_star_refresh(t.order_lines, t.order_headers, t.customer_dim, t.addresses)
+    write_partitions(
+        spread_for_partitioned_write(refreshed, "order_month", "line_id"), output_dir(spark) + "/sales_star/sales_fact", ["order_month"]
+    )
+    return refreshed.select(*FACT_COLUMNS)
+
+
 def run_sales_star_build(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     fact = sales_fact(t.order_lines, t.order_headers, t.customer_dim, t.addresses)

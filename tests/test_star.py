@@ -41,3 +41,15 @@ def test_spread_gives_large_values_several_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks["small"] == 1 and tasks["big"] > 1
     assert spread.count() == 1000
+
+
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_late_arriving_orders_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(star.run_late_arriving_orders(spark, folder), duck(folder), star.LATE_ARRIVING_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_sales_star_refresh_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(star.run_sales_star_refresh(spark, folder), duck(folder), star.SALES_STAR_REFRESH_SQL)
