@@ -19,13 +19,18 @@ from martkit.sources.tables import Tables, read_table, verify_schema
 
 
 def key_report(df: DataFrame, key: str, table_name: str) -> DataFrame:
-    """(table_name, key_value, row_count, distinct_rows) for null or repeated key values."""
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    per_key = per_row.groupBy(F.col(key).alias("key_value")).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
-    return per_key.filter(F.col("key_value").isNull() | (F.col("row_count") >= 2)).select(
-        F.lit(table_name).alias("table_name"), F.col("key_value").cast("bigint").alias("key_value"), "row_count", "distinct_rows"
+    """(table_name, key_value, row_count, distinct_rows) for null or repeated key values.
+
+    Rows are first counted per key, which shuffles only the key column. Whole
+    rows are compared only for the keys that are null or repeated, reached by
+    a null-safe semi join, so the wide shuffle is as small as the repeats.
+    """
+    counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+    suspects = counts.filter(F.col("key_value").isNull() | (F.col("row_count") >= 2))
+    rows = df.join(suspects.select("key_value"), df[key].eqNullSafe(suspects["key_value"]), "left_semi")
+    versions = rows.distinct().groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("distinct_rows"))
+    return suspects.join(versions, suspects["key_value"].eqNullSafe(versions["key_value"])).select(
+        F.lit(table_name).alias("table_name"), suspects["key_value"].cast("bigint").alias("key_value"), "row_count", "distinct_rows"
     )
 
 
