@@ -71,7 +71,7 @@ def write_sales_star(fact: DataFrame, orders: DataFrame, target: str) -> DataFra
     """Write the date dimension and the fact partitioned by order month; reruns replace rewritten months."""
     write_date_dimension(date_dimension(orders), f"{target}/date_dimension")
     by_month = fact.withColumn("order_month", F.date_format("order_date", "yyyyMM"))
-    write_partitions(spread_for_partitioned_write(by_month, "order_month", "line_id"), f"{target}/sales_fact", ["order_month"])
+    write_partitions(spread_for_partitioned_write(by_month, "order_month"), f"{target}/sales_fact", ["order_month"])
     return fact.select(*FACT_COLUMNS)
 
 
@@ -145,7 +145,7 @@ def run_sales_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     refreshed = sales_star_refresh(t.order_lines, t.order_headers, t.customer_dim, t.addresses)
     write_partitions(
-        spread_for_partitioned_write(refreshed, "order_month", "line_id"), output_dir(spark) + "/sales_star/sales_fact", ["order_month"]
+        spread_for_partitioned_write(refreshed, "order_month"), output_dir(spark) + "/sales_star/sales_fact", ["order_month"]
     )
     return refreshed.select(*FACT_COLUMNS)
 

@@ -105,7 +105,7 @@ def write_customer_orders_daily(view: DataFrame, path: str) -> DataFrame:
     days, so it describes exactly what each rewritten folder holds.
     """
     extract = view.withColumn("order_day", F.to_date("order_date"))
-    written = write_partitions(spread_for_partitioned_write(extract, "order_day", "line_id"), path, ["order_day"])
+    written = write_partitions(spread_for_partitioned_write(extract, "order_day"), path, ["order_day"])
     days = extract.select("order_day").distinct()
     return daily_extract_summary(written.join(days, "order_day", "left_semi"))
 

@@ -8,7 +8,6 @@ from the written files instead of recomputing the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -35,21 +34,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataF
     return df.sparkSession.read.parquet(path)
 
 
-def spread_for_partitioned_write(df: DataFrame, partition_col: str, key_col: str, rows_per_file: int = 5_000_000) -> DataFrame:
-    """Repartition so each value of ``partition_col`` is written by ceil(rows / rows_per_file) tasks.
+def spread_for_partitioned_write(df: DataFrame, partition_col: str) -> DataFrame:
+    """Shuffle rows by ``partition_col`` with the ``rebalance`` hint before a partitioned write.
 
     Repartitioning by the partition column alone would make one task write a
-    whole day or month, however large. A per-value row count (one small row
-    per value) gives each value its number of buckets, and rows are spread
-    over them by a hash of ``key_col``: small values keep one file, large
-    ones get many.
+    whole day or month, however large. With ``rebalance``, adaptive
+    execution splits an oversized partition into several tasks and merges
+    small ones, using the sizes it measures at run time, so no extra pass
+    over the data is needed.
     """
-    buckets = df.groupBy(partition_col).agg(
-        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(rows_per_file))).cast("long").alias("_buckets")
-    )
-    return (
-        df.join(buckets, partition_col)
-        .withColumn("_bucket", F.pmod(F.xxhash64(key_col), F.col("_buckets")))
-        .repartition(partition_col, "_bucket")
-        .drop("_buckets", "_bucket")
-    )
+    return df.hint("rebalance", partition_col)

@@ -25,22 +25,26 @@ def test_fact_months_replace_on_rerun(spark, root, scratch):
     assert spark.read.parquet(f"{target}/sales_fact").count() == fact.count()
 
 
-def test_spread_gives_large_values_several_tasks(spark):
+def test_spread_gives_large_values_several_files(spark, scratch):
+    import os
+
     from pyspark.sql import functions as F
 
     from martkit.sources.sinks import spread_for_partitioned_write
 
-    df = spark.range(1000).select(F.when(F.col("id") < 900, "big").otherwise("small").alias("day"), F.col("id").alias("k"))
-    spread = spread_for_partitioned_write(df, "day", "k", rows_per_file=100)
-    # Adaptive execution would merge these tiny partitions; real days and months are far above its target size.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    df = spark.range(0, 20000, 1, 8).select(
+        F.when(F.col("id") < 18000, "big").otherwise("small").alias("day"), F.col("id").alias("k"), F.rand(1).alias("v")
+    )
+    out = os.path.join(scratch, "spread")
+    # A tiny target size makes adaptive execution split the large value as it would split a large day.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     try:
-        per_task = spread.groupBy("day", F.spark_partition_id().alias("p")).count().groupBy("day").count()
-        tasks = {r.day: r["count"] for r in per_task.collect()}
+        spread_for_partitioned_write(df, "day").write.mode("overwrite").partitionBy("day").parquet(out)
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert tasks["small"] == 1 and tasks["big"] > 1
-    assert spread.count() == 1000
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {day: len([f for f in os.listdir(f"{out}/day={day}") if f.endswith(".parquet")]) for day in ("big", "small")}
+    assert files["big"] > 1 and files["small"] == 1
+    assert spark.read.parquet(out).count() == 20000
 
 
 @pytest.mark.parametrize("which", ["root", "odd_root"])
