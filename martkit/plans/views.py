@@ -4,7 +4,9 @@ The customer order view joins four large tables; it is planned so the
 largest one (order lines) is shuffled once: customer names are resolved per
 customer, attached per order, and only then joined to the lines on order_id.
 The hot reseller customer meets a per-customer name table with one row for
-it, and adaptive execution splits its skewed partition.
+it, and adaptive execution splits its skewed partition. Names are resolved
+only for customers that appear in the given orders, so a one-day view does
+not join every customer to every person.
 """
 
 from __future__ import annotations
@@ -41,8 +43,9 @@ def customer_orders(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, companies: DataFrame, persons: DataFrame, products: DataFrame
 ) -> DataFrame:
     """One row per unique order line whose order, customer and product exist; total without discount."""
+    ordering = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
     named_orders = orders.select("order_id", "customer_id", "order_date").join(
-        customer_names(customers, companies, persons), "customer_id"
+        customer_names(ordering, companies, persons), "customer_id"
     )
     return (
         unique_lines_by_order(lines)
