@@ -59,9 +59,11 @@ def test_report_matches_sql(spark, request, which, name, run, sql, ordered):
     assert_same_rows(run(spark, folder), duck(folder), sql, ordered)
 
 
-def test_approx_customers_within_five_percent(spark, root):
-    got = {r_.country: r_.customer_count for r_ in r.run_approx_customers_per_country(spark, root).collect()}
-    want = dict(duck(root).execute(r.APPROX_CUSTOMERS_PER_COUNTRY_SQL).fetchall())
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_approx_customers_within_five_percent(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r_.country: r_.customer_count for r_ in r.run_approx_customers_per_country(spark, folder).collect()}
+    want = dict(duck(folder).execute(r.APPROX_CUSTOMERS_PER_COUNTRY_SQL).fetchall())
     assert set(got) == set(want)
     for country, exact in want.items():
         assert abs(got[country] - exact) <= 0.05 * exact
