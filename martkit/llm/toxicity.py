@@ -81,7 +81,7 @@ def train(
     changes: list[tuple[int, int]],
     size: int,
     fairness: float = 5.0,
-    decay: float = 2.0,
+    decay: float = 1.0,
     steps: int = 400,
 ) -> tuple[np.ndarray, float]:
     """Weights per word and offset of a logistic model.
@@ -120,7 +120,7 @@ def toxicity_score(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    vocabulary: int = 4_096,
+    vocabulary: int = 512,
     fairness: float = 5.0,
     terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     text: str = "text",
