@@ -16,6 +16,7 @@ pieces of its length, which is counted in parallel.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,6 +31,17 @@ from martkit.llm.common import kept_in_worker, read_documents, stored, text_func
 from martkit.llm.token_ids import StretchIds
 
 SEPARATOR = 0  # token id that ends a document
+MARK = re.compile(r"(?<=[a-z\u00df-\u00f6\u00f8-\u00ff])([.,])(?=[ \n]|$)")
+
+
+def split_words(text: str) -> list[str]:
+    """Stretches that the tokenizer encodes independently: it drops white space, lower-cases, and parts letters from marks.
+
+    Spelling that can't matter is evened out, so that fewer different words need encoding.
+    """
+    if "<|" not in text and "\u03a3" not in text:  # added tokens are matched as written; sigma's lower case depends on its place
+        text = text.lower()
+    return MARK.sub(r" \1", text).replace("\n", " ").split(" ")
 
 
 def plan_places(counts: dict[int, int], capacity: int) -> dict[int, list[tuple[int, int, int, int]]]:
@@ -146,8 +158,7 @@ def document_pieces(docs: DataFrame, model: bytes, capacity: int, text: str = "t
             tokenizer = Tokenizer.from_buffer(sent.value)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            # White space only separates words for this kind of tokenizer.
-            return StretchIds(tokenizer, lambda text: text.replace("\n", " ").split(" "))
+            return StretchIds(tokenizer, split_words)
 
         words = kept_in_worker("packing", model_id, make)
         end = SEPARATOR.to_bytes(4, "little")

@@ -24,7 +24,11 @@ def as_bytes(ids: Iterable[int]) -> bytes:
 
 
 class StretchIds(dict):
-    """Stretch of text -> its token ids as bytes."""
+    """Stretch of text -> its token ids as bytes.
+
+    Holds two generations of up to ``room`` stretches. When the newer one is
+    full it becomes the older one, from which stretches still in use return.
+    """
 
     def __init__(
         self,
@@ -37,19 +41,23 @@ class StretchIds(dict):
         super().__init__()
         self.tokenizer, self.split, self.room = tokenizer, split, room
         self.encode_long, self.longest = encode_long, longest
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [self.split(text) for text in texts]
-        new = {stretch for stretch in set().union(*parts) if stretch not in self}
+        absent = [stretch for stretch in set().union(*parts) if stretch not in self]
+        self.update((stretch, self.older[stretch]) for stretch in absent if stretch in self.older)
+        new = {stretch for stretch in absent if stretch not in self}
         short = [s for s in new if len(s) <= self.longest or not self.encode_long]
         for stretch, encoding in zip(short, self.tokenizer.encode_batch(short, add_special_tokens=False), strict=True):
             self[stretch] = as_bytes(encoding.ids)
         for stretch in new.difference(short):
             self[stretch] = self.encode_long(stretch)
         ids = [b"".join(map(self.__getitem__, part)) for part in parts]
-        if len(self) > self.room:
-            self.clear()
         for stretch in new:
             if len(stretch) > LONGEST_KEPT:
-                self.pop(stretch, None)
+                del self[stretch]
+        if len(self) > self.room:
+            self.older = dict(self)
+            self.clear()
         return ids
