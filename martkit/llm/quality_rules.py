@@ -90,10 +90,14 @@ def ngram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
     return total
 
 
-def log_ratio(trusted: np.ndarray, corpus: np.ndarray, prior: float = 1.0) -> np.ndarray:
-    """Per bucket, the logarithm of its probability in trusted text over that in the corpus."""
-    chance = [np.log((n + prior) / (n.sum() + prior * len(n))) for n in (trusted, corpus)]
-    return (chance[0] - chance[1]).astype(np.float32)
+def log_ratio(trusted: np.ndarray, corpus: np.ndarray, prior: float = 4.0) -> np.ndarray:
+    """Per bucket, the logarithm of its probability in trusted text over that in the corpus.
+
+    The trusted counts are smoothed towards the corpus's distribution, so an
+    n-gram too rare to tell anything has a ratio near one.
+    """
+    expected = corpus * (trusted.sum() / max(corpus.sum(), 1))
+    return np.log((trusted + prior) / (expected + prior)).astype(np.float32)
 
 
 def likeness(spark: SparkSession, ratio: np.ndarray, text: str = "text") -> Column:
