@@ -1,6 +1,6 @@
 """Text matching and name building.
 
-Argument matches ignore case and surrounding spaces, and are literal: no
+Argument matches ignore case and surrounding white space, and are literal: no
 character of an argument acts as a wildcard.
 """
 
@@ -12,9 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Space, tab, line feed, vertical tab, form feed, carriage return, no-break space.
+WHITE_SPACE = " \t\n\v\f\r\u00a0"
+
+
 def norm(col: Column | str) -> Column:
-    """Trimmed, lower-cased text."""
-    return F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Lower-cased text without surrounding white space of any kind."""
+    return F.lower(F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE)))
 
 
 def _arg(value: str) -> Column:

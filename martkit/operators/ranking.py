@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import checkpoint_dir
+
 
 def position_in_group(df: DataFrame, group: str, order: list[str], out: str = "rn", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, 3 ... within each ``group`` following ``order``.
@@ -20,12 +22,15 @@ def position_in_group(df: DataFrame, group: str, order: list[str], out: str = "r
     ``order`` must be a total order (end it with a unique key) so that a
     recomputed partition numbers its rows the same way.
     """
+    checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = (
         df.repartitionByRange(n, group, *order)
         .sortWithinPartitions(group, *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        # Range bounds come from a sample. Written once, so that counts and rows see the same partitions.
+        .checkpoint()
     )
     counts = keyed.groupBy("_pid", group).agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

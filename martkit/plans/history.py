@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martkit.operators import scd
 from martkit.operators.sequence import previous_in_order
 from martkit.session import fresh_path, output_dir
-from martkit.sources.sinks import write_snapshot
+from martkit.sources.sinks import write_partitions, write_snapshot
 from martkit.sources.tables import Tables
 
 KEY = "customer_id"
@@ -234,8 +234,11 @@ def run_customer_dim_scd4(spark: SparkSession, root: str) -> DataFrame:
     new_dim, history = customer_dim_scd4(t.customer_dim, t.customer_stage)
     both = scd4_targets(new_dim, history)
     written = _write_load(spark, "customer_dim_scd4", both, t.customer_stage)
-    written.filter(F.col("target") == "history").drop("target").write.mode("append").parquet(
-        output_dir(spark) + "/customer_history"
+    # One partition per load time: repeating a load replaces its rows instead of adding them again.
+    load = F.date_format("snapshot_date", "yyyyMMddHHmmss").alias("load")
+    write_partitions(
+        written.filter(F.col("target") == "history").select(KEY, *TRACKED, "snapshot_date", load),
+        output_dir(spark) + "/customer_history", ["load"],
     )
     return written
 

@@ -76,7 +76,7 @@ WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 
 def never_ordered_names(customers: DataFrame, persons: DataFrame, orders: DataFrame) -> DataFrame:
     return customers_with_person(customers, persons, "name").join(
-        orders.select("customer_id"), "customer_id", "left_anti"
+        orders.select("customer_id").distinct(), "customer_id", "left_anti"
     )
 
 

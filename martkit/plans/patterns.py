@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martkit.operators.graph import chain_roots
 from martkit.operators.islands import day_islands
 from martkit.operators.links import customers_with_person, person_names
+from martkit.functions.decimals import ratio_half_up
 from martkit.operators.ranking import position_in_group
 from martkit.operators.rows import unique_lines_by_order
 from martkit.operators.topk import top_n
@@ -330,9 +331,7 @@ def pay_share_by_department(staff: DataFrame, home_country: str = "United States
     total = F.sum("_pay").over(Window.partitionBy("_segment"))
     share = grid.select(
         "department", "_segment",
-        F.when(F.coalesce(total, F.lit(0)) == 0, F.lit(None))
-        .otherwise(F.round(F.try_divide(F.coalesce(F.col("_pay"), F.lit(0)) * 100, total), 2))
-        .cast("double").alias("_pct"),
+        ratio_half_up(F.coalesce(F.col("_pay"), F.lit(0)).cast("decimal(28,4)") * 100, total).alias("_pct"),
     )
     wide = share.groupBy("department").pivot("_segment", segments).agg(F.first("_pct"))
     return wide.select(
@@ -366,7 +365,7 @@ def product_cost_revenue_ratio(lines: DataFrame, orders: DataFrame, products: Da
             F.sum(F.col("standard_cost") * F.col("order_qty")).cast("decimal(38,4)").alias("cost"),
             F.sum("line_total").cast("decimal(38,6)").alias("revenue"),
         )
-        .withColumn("ratio", F.round(F.try_divide(F.col("cost"), F.nullif(F.col("revenue"), F.lit(0))), 2).cast("double"))
+        .withColumn("ratio", ratio_half_up(F.col("cost").cast("decimal(30,4)"), F.col("revenue").cast("decimal(32,6)")))
     )
 
 

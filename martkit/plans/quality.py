@@ -10,9 +10,13 @@ after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.rows import unique_lines_by_order
 from martkit.session import checkpoint_dir, output_dir
 from martkit.sources.schemas import KEYS, SCHEMAS
 from martkit.sources.tables import Tables, read_table, verify_schema
@@ -34,6 +38,67 @@ def key_report(df: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
+# Column that refers -> table whose first column it must name.
+REFERENCES = {
+    "order_lines.order_id": "order_headers",
+    "order_lines.product_id": "products",
+    "order_headers.customer_id": "customer_accounts",
+    "order_headers.bill_to_address_id": "addresses",
+    "order_headers.ship_to_address_id": "addresses",
+    "order_headers.salesperson_id": "staff",
+    "customer_accounts.referred_by": "customer_accounts",
+    "customer_accounts.person_id": "persons",
+    "customer_accounts.store_id": "companies",
+    "companies.salesperson_id": "staff",
+    "staff.mentor_id": "staff",
+    "staff.business_entity_id": "persons",
+    "products.vendor_ids": "companies",
+}
+
+
+def _reference(reference: str, target: str) -> Callable[[Column], Column]:
+    """Function that turns an id into (reference, target, missing_id)."""
+    return lambda i: F.struct(F.lit(reference).alias("reference"), F.lit(target).alias("target"), i.cast("long").alias("missing_id"))
+
+
+def broken_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """(reference, missing_id, row_count) for every id that a table refers to and that doesn't exist.
+
+    Ids are counted per reference first, so an id named by very many rows
+    meets the tables as one row. Copies of an order line count once.
+    """
+    named = []
+    for table in dict.fromkeys(reference.partition(".")[0] for reference in REFERENCES):
+        df = unique_lines_by_order(tables[table]) if table == "order_lines" else tables[table]
+        ids = []
+        for reference, target in REFERENCES.items():
+            if reference.startswith(f"{table}."):
+                column = F.col(reference.partition(".")[2])
+                several = F.array_distinct(column) if reference.endswith("_ids") else F.array(column)
+                ids.append(F.transform(several, _reference(reference, target)))
+        named.append(df.select(F.explode(F.flatten(F.array(*ids))).alias("r")).select("r.*"))
+    counts = reduce(DataFrame.unionByName, named).filter("missing_id is not null").groupBy("reference", "target", "missing_id").agg(F.count("*").alias("row_count"))
+    known = [tables[t].select(F.lit(t).alias("target"), F.col(tables[t].columns[0]).cast("long").alias("missing_id")) for t in dict.fromkeys(REFERENCES.values())]
+    return counts.join(reduce(DataFrame.unionByName, known), ["target", "missing_id"], "left_anti").select("reference", "missing_id", "row_count")
+
+
+_REFERRING_SQL = {"order_lines": "(SELECT DISTINCT line_id, order_id, product_id FROM order_lines)"}
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{reference}' AS reference, id AS missing_id, count(*) AS row_count
+    FROM (SELECT {f"unnest(list_distinct({column}))" if column.endswith("_ids") else column} AS id FROM {_REFERRING_SQL.get(table, table)})
+    WHERE id IS NOT NULL AND id NOT IN (SELECT {"business_entity_id" if target in ("staff", "persons", "companies") else
+        {"order_headers": "order_id", "products": "product_id", "customer_accounts": "customer_id", "addresses": "address_id"}[target]} FROM {target})
+    GROUP BY id"""
+    for reference, target in REFERENCES.items()
+    for table, column in [reference.split(".")]
+)
+
+
+def run_broken_references(spark: SparkSession, root: str) -> DataFrame:
+    names = {reference.partition(".")[0] for reference in REFERENCES} | set(REFERENCES.values())
+    return broken_references({name: read_table(spark, root, name) for name in names})
+
+
 CHECKED_KEYS = [("customer_stage", "customer_id"), ("order_lines", "line_id"), ("order_requests", "seq")]
 
 

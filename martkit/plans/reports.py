@@ -118,7 +118,7 @@ SELECT product_id, name FROM products WHERE starts_with(lower(trim(name)), 'a')
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.select("customer_id").join(orders.select("customer_id"), "customer_id", "left_anti")
+    return customers.select("customer_id").join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
 CUSTOMERS_WITHOUT_ORDERS_SQL = """
@@ -399,6 +399,9 @@ GROUP BY 1 ORDER BY total_sales DESC, employee_name
 """
 
 
+REVENUE_BY_EMPLOYEE_SQL = SALES_BY_EMPLOYEE_SQL.replace("total_sales", "total_revenue")
+
+
 def monthly_revenue_by_employee(orders: DataFrame, persons: DataFrame) -> DataFrame:
     per_seller = (
         orders.filter(F.col("salesperson_id").isNotNull())
@@ -474,7 +477,7 @@ PRODUCTS_SOLD_BY_SQL = _SELLER_PRODUCT_SQL.format(value="quantity_sold", where="
 
 def employees_without_sales(staff: DataFrame, persons: DataFrame, orders: DataFrame) -> DataFrame:
     idle = staff.select(F.col("business_entity_id").alias("employee_id")).join(
-        orders.select(F.col("salesperson_id").alias("employee_id")), "employee_id", "left_anti"
+        orders.select(F.col("salesperson_id").alias("employee_id")).distinct(), "employee_id", "left_anti"
     )
     return idle.join(person_names(persons, "employee_id", "employee_name"), "employee_id", "left")
 
@@ -855,6 +858,11 @@ def run_employee_supervisors(spark: SparkSession, root: str) -> DataFrame:
     return employee_supervisors(t.staff, t.persons)
 
 
+def run_revenue_by_employee(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sales_by_employee(t.order_headers, t.persons, value="total_revenue")
+
+
 def run_sales_by_employee(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sales_by_employee(t.order_headers, t.persons)

@@ -12,6 +12,7 @@ not join every customer to every person.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,25 @@ def compact_date_format(orders: DataFrame) -> DataFrame:
 COMPACT_DATE_FORMAT_SQL = "SELECT order_id, strftime(order_date, '%Y%m%d') AS order_date_compact FROM order_headers"
 
 
+def publish_views(views: dict[str, DataFrame]) -> DataFrame:
+    """Make each DataFrame readable by its name in the session's SQL, and report (view_name, row_count).
+
+    The views are queries, not copies: they show the tables' state when they are read.
+    """
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    session = next(iter(views.values())).sparkSession
+    sizes = [session.table(name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count")) for name in views]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+PUBLISH_SALES_VIEWS_SQL = f"""
+SELECT 'customer_orders' AS view_name, count(*) AS row_count FROM ({CUSTOMER_ORDERS_SQL})
+UNION ALL SELECT 'customer_orders_yesterday', count(*) FROM ({CUSTOMER_ORDERS_YESTERDAY_SQL})
+UNION ALL SELECT 'active_product_catalog', count(*) FROM ({ACTIVE_PRODUCT_CATALOG_SQL})
+"""
+
+
 def _view(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return customer_orders(t.order_lines, t.order_headers, t.customer_accounts, t.companies, t.persons, t.products)
@@ -184,6 +204,14 @@ def run_customer_orders_yesterday(spark: SparkSession, root: str) -> DataFrame:
     return customer_orders_yesterday(t.order_lines, t.order_headers, t.customer_accounts, t.companies, t.persons, t.products)
 
 
+def run_publish_sales_views(spark: SparkSession, root: str) -> DataFrame:
+    return publish_views({
+        "customer_orders": run_customer_orders(spark, root),
+        "customer_orders_yesterday": run_customer_orders_yesterday(spark, root),
+        "active_product_catalog": run_active_product_catalog(spark, root),
+    })
+
+
 def run_customer_orders_daily_extract(spark: SparkSession, root: str) -> DataFrame:
     return write_customer_orders_daily(_view(spark, root), output_dir(spark) + "/customer_orders_daily")
 

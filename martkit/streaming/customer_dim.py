@@ -10,7 +10,7 @@ from martkit.session import checkpoint_dir, fresh_path, output_dir
 from martkit.sources.schemas import SCHEMAS
 from martkit.sources.sinks import write_snapshot
 from martkit.sources.tables import Tables, read_stream
-from martkit.streaming.deltas import bucket_of, latest_per_key, read_log, write_batch
+from martkit.streaming.deltas import bucket_of, latest_per_key, read_if_written, read_log, write_batch
 
 
 def merge_extracts(spark: SparkSession, dim: DataFrame, target: str):
@@ -32,9 +32,8 @@ def merge_extracts(spark: SparkSession, dim: DataFrame, target: str):
 
 def read_dimension(spark: SparkSession, dim: DataFrame, target: str) -> DataFrame:
     """The dimension as of the last finished batch: base rows of untouched keys plus each touched key's latest versions."""
-    try:
-        deltas = spark.read.parquet(f"{target}/deltas")
-    except Exception:
+    deltas = read_if_written(spark, f"{target}/deltas")
+    if deltas is None:
         return dim.select(*SCD2_COLUMNS)
     latest = latest_per_key(deltas, KEY).select(*SCD2_COLUMNS)
     return dim.select(*SCD2_COLUMNS).join(latest.select(KEY).distinct(), KEY, "left_anti").unionByName(latest)
