@@ -14,6 +14,15 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
+def lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines, copies included, of the given orders only.
+
+    Applied before lines are shuffled for other work: a small set of orders is
+    sent to the lines, and only what it keeps moves on.
+    """
+    return lines.join(orders.select("order_id"), "order_id", "left_semi")
+
+
 def unique_lines_by_order(lines: DataFrame) -> DataFrame:
     """Unique order lines, hash-partitioned by order_id.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.text import norm, norm_endswith, norm_equals, norm_in, norm_startswith
 from martkit.operators.links import customer_addresses, customers_with_person, person_names
-from martkit.operators.rows import unique_lines, unique_lines_by_order
+from martkit.operators.rows import lines_of, unique_lines, unique_lines_by_order
 from martkit.operators.topk import top_n
 from martkit.operators.tree import parent_links
 from martkit.sources.tables import Tables
@@ -469,7 +469,8 @@ def products_sold_by(
     orders: DataFrame, lines: DataFrame, products: DataFrame, persons: DataFrame, first_name: str = "David"
 ) -> DataFrame:
     sellers = persons.filter(norm_equals("first_name", first_name))
-    return _products_by_seller(orders, lines, products, sellers, "quantity_sold")
+    sold = orders.join(sellers.select(F.col("business_entity_id").alias("salesperson_id")), "salesperson_id", "left_semi")
+    return _products_by_seller(sold, lines_of(lines, sold), products, sellers, "quantity_sold")
 
 
 PRODUCTS_SOLD_BY_SQL = _SELLER_PRODUCT_SQL.format(value="quantity_sold", where="WHERE lower(trim(p.first_name)) = 'david'")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import joined_name
-from martkit.operators.rows import unique_lines_by_order
+from martkit.operators.rows import lines_of, unique_lines_by_order
 from martkit.session import output_dir
 from martkit.sources.sinks import spread_for_partitioned_write, write_partitions
 from martkit.sources.tables import Tables
@@ -84,7 +84,8 @@ def customer_orders_yesterday(
     window = (F.col("order_date") >= F.date_sub(day, 1).cast("timestamp_ntz")) & (
         F.col("order_date") < day.cast("timestamp_ntz")
     )
-    return customer_orders(lines, orders.filter(window), customers, companies, persons, products)
+    placed = orders.filter(window)
+    return customer_orders(lines_of(lines, placed), placed, customers, companies, persons, products)
 
 
 CUSTOMER_ORDERS_YESTERDAY_SQL = CUSTOMER_ORDERS_SQL + """

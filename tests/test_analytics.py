@@ -78,3 +78,9 @@ def test_only_a_missing_folder_counts_as_not_written(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("not a parquet file, made up for this test")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_written(spark, str(tmp_path)).collect()
+
+
+def test_one_day_view_filters_lines_before_shuffling_them(spark, root):
+    plan = views.run_customer_orders_yesterday(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("Repartition", 1)[1]
+    assert "LeftSemi" in below and "line_id" in below
