@@ -1,163 +1,161 @@
-"""Ordered admission against a stock that only accepted requests consume.
-
-Per key (a product), requests are decided in ``order``: a request is
-accepted when its quantity fits in the available stock, and only then does
-it lower the stock. A rejected request uses nothing, so the result is not a
-running sum; it is a sequential fold per key.
-
-A fold per key would put a hot key's requests into one task. Instead the
-requests of a key are cut into chunks of consecutive order values, and the
-fold is evaluated as a parallel prefix over chunks:
-
-1. For every chunk except a key's last, a transfer table maps each possible
-   available value at the chunk's start to the value at its end. Without
-   unconditional shifts the available amount never rises and never goes
-   below min(start, 0), so the possible values are min(start, 0) .. start;
-   shifts widen that range by their sums. The table is exact and computed
-   with vectorised numpy, one group per chunk.
-2. Per key, the transfer tables (one small row per chunk) are composed in
-   chunk order, giving each chunk's starting value.
-3. Every chunk replays its own requests from that value, in one pass per
-   partition over rows sorted by (key, chunk, order).
-
-Each group holds at most ``chunk_width`` requests, however skewed the keys.
+"""Requests decided in order against a stock that earlier decisions change.
+
+Per key (a product), requests are decided in ``seq`` order. Some take from
+the stock only if it suffices, others move it in any case, and some depend on
+what earlier requests left with a holder (an order's lines of the product).
+The result is a sequential walk per key, not a running sum.
+
+So that a hot key doesn't end up in one task, each key's requests are cut
+into chunks of ``chunk_width``, and every chunk is walked on its own from an
+assumed starting state. The end of one chunk should be the start of the next;
+chunks that started wrongly are walked again until none is left. A key with
+one chunk is right at once. After each round at least one more chunk of every
+key is final, so the loop ends with the sequential result. Usually two or
+three rounds do: a stock that runs out ends a chunk alike from any start, and
+for one that never runs out the chunks' changes just add up.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.operators.ranking import position_in_group
 
-def _transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Map every starting available value in [lo, hi] to the value after this chunk."""
-    pdf = pdf.sort_values("_order")
-    lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-    values = np.arange(lo, hi + 1, dtype=np.int64)
-    inverse = np.arange(hi - lo + 1, dtype=np.int64)
-    ops = pdf[pdf["_eligible"] | (pdf["_shift"] != 0)]
-    for i, (eligible, q, shift) in enumerate(zip(ops["_eligible"], ops["_qty"], ops["_shift"])):
-        if eligible:
-            values = np.where(values >= q, values - int(q), values)
-        else:
-            values = values + int(shift)
-        if i % 64 == 63 and len(values) > 64:
-            values, idx = np.unique(values, return_inverse=True)
-            inverse = idx[inverse]
-    table = values[inverse]
-    return pd.DataFrame({"_key": [pdf["_key"].iloc[0]], "_chunk": [pdf["_chunk"].iloc[0]], "_table": [table.tolist()]})
-
-
-def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Starting available value of each chunk of one key."""
-    pdf = pdf.sort_values("_chunk")
-    value = int(pdf["_start"].iloc[0])
-    lo = int(pdf["_lo"].iloc[0])
-    starts = []
-    for table in pdf["_table"]:
-        starts.append(value)
-        if table is not None:
-            value = int(table[value - lo])
-    return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(), "_from": starts})
-
-
-def _replay_partitions(batches):
-    """Replay each (key, chunk) from its starting value; rows arrive sorted by key, chunk and order."""
-    group = None
-    value = 0
+# What a request does. From ADD on, it concerns the lines that its holder has.
+WATCH = 0  # nothing; it only sees the stock
+TAKE = 1  # takes its quantity if the stock suffices
+MOVE = 2  # adds its quantity to the stock, below zero too
+ADD = 3  # as TAKE, and gives the holder a line of that quantity
+SET = 4  # sets each of the holder's lines to its quantity; the stock pays the increase
+TOUCH = 5  # finds the holder's lines and leaves them
+CLEAR = 6  # removes the holder's lines; the stock stays
+
+CHUNK_WIDTH = 1 << 18
+_INPUT = ["key", "seq", "op", "quantity", "holder", "stock0", "count0", "total0"]
+_WALKED = (
+    "key long, seq long, op long, quantity long, holder long, stock0 long, count0 long, total0 long, "
+    "chunk long, stock_in long, count_in long, total_in long, stock long, done long, count long, total long"
+)
+
+
+def _walk(batches):
+    """Decide rows sorted by key, chunk and seq; the state lives on across batches."""
+    place, stock, held = None, 0, {}
     for pdf in batches:
-        keys = pdf["_key"].to_numpy()
-        chunks = pdf["_chunk"].to_numpy()
-        froms = pdf["_from"].to_numpy()
-        eligible = pdf["_eligible"].to_numpy()
-        qty = pdf["_qty"].to_numpy(dtype="float64", na_value=np.nan)
-        shifts = pdf["_shift"].to_numpy()
-        n = len(pdf)
-        accepted = np.full(n, None, dtype=object)
-        after = np.empty(n, dtype=np.int64)
-        for i in range(n):
-            g = (keys[i], chunks[i])
-            if g != group:
-                group = g
-                value = int(froms[i])
-            if eligible[i]:
-                ok = qty[i] <= value
-                if ok:
-                    value -= int(qty[i])
-                accepted[i] = bool(ok)
-            else:
-                value += int(shifts[i])
-            after[i] = value
-        yield pd.DataFrame({"_key": keys, "_order": pdf["_order"].to_numpy(), "_ok": accepted, "_after": after})
+        out = []
+        columns = ["key", "chunk", "op", "quantity", "holder", "stock_in", "count_in", "total_in"]
+        for key, chunk, op, quantity, holder, start, count, total in zip(*(pdf[c].tolist() for c in columns)):
+            if (key, chunk) != place:
+                place, stock, held = (key, chunk), start, {}
+            done = 0
+            if op in (TAKE, ADD) and quantity <= stock:
+                stock -= quantity
+                done = 1
+            elif op == MOVE:
+                stock += quantity
+            if op >= ADD:
+                count, total = held.get(holder, (count, total))
+                if op == ADD:
+                    count, total = count + done, total + done * quantity
+                else:
+                    done = count
+                    if op == SET:
+                        stock -= count * quantity - total
+                        total = count * quantity
+                    elif op == CLEAR:
+                        count = total = 0
+                held[holder] = (count, total)
+            out.append((stock, done, count, total))
+        results = pd.DataFrame(out, columns=["stock", "done", "count", "total"], dtype="int64")
+        yield pd.concat([pdf.reset_index(drop=True), results], axis=1)
+
+
+def _walk_chunks(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key", "chunk").sortWithinPartitions("key", "chunk", "seq").mapInPandas(_walk, _WALKED)
+
+
+def _with_next_state(walked: DataFrame) -> DataFrame:
+    """Rows of keys with several chunks, with the state that the chunks before theirs now lead to."""
+    several = walked.filter(F.col("chunk") > 0).select("key").distinct()
+    rows = walked.join(several, "key", "left_semi")
+    refused = F.col("op").isin(TAKE, ADD) & (F.col("done") == 0)
+    through = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # After a refusal a chunk's end hardly depends on its start; without one its change does not.
+    stocks = (
+        rows.groupBy("key", "chunk")
+        .agg(F.first("stock0").alias("_first"), F.first("stock_in").alias("_in"), F.max_by("stock", "seq").alias("_out"),
+             F.bool_or(refused).alias("_refused"))
+        .withColumn("_moved", F.sum(F.col("_out") - F.col("_in")).over(through))
+        .withColumn("_base", F.when(F.col("_refused"), F.col("_out") - F.col("_moved")))
+        .select("key", "chunk", (
+            F.coalesce(F.last("_base", ignorenulls=True).over(earlier), "_first")
+            + F.coalesce(F.lag("_moved").over(Window.partitionBy("key").orderBy("chunk")), F.lit(0))
+        ).alias("_stock"))
+    )
+    held = rows.filter(F.col("op") >= ADD).groupBy("key", "holder", "chunk").agg(
+        F.max_by(F.struct("count", "total"), "seq").alias("_left")
+    ).select("key", "holder", "chunk", F.lag("_left").over(Window.partitionBy("key", "holder").orderBy("chunk")).alias("_held"))
+    return rows.join(stocks, ["key", "chunk"]).join(held, ["key", "holder", "chunk"], "left").withColumns({
+        "_count": F.coalesce("_held.count", "count0"), "_total": F.coalesce("_held.total", "total0"),
+    })
+
+
+def decide_in_order(requests: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+    """Decide each key's requests in ``seq`` order; see the module notes.
+
+    ``requests`` has the integer columns key, seq (unique within a key), op,
+    quantity, holder, stock0 (the key's stock at first), count0 and total0
+    (how many lines the holder has at first, and their quantities' sum), none
+    of them null. The result adds ``stock`` (after the request) and ``done``:
+    1 or 0 for requests that take stock, and the number of lines found for
+    those that look for a holder's lines.
+    """
+    numbered = position_in_group(requests.select(*[F.col(c).cast("bigint").alias(c) for c in _INPUT]), "key", ["seq"], out="_n")
+    first = numbered.withColumns({
+        "chunk": F.floor((F.col("_n") - 1) / F.lit(chunk_width)).cast("bigint"),
+        "stock_in": F.col("stock0"), "count_in": F.col("count0"), "total_in": F.col("total0"),
+    }).drop("_n")
+    walked = _walk_chunks(first).checkpoint()
+    started_wrongly = (
+        (F.col("stock_in") != F.col("_stock")) | (F.col("count_in") != F.col("_count")) | (F.col("total_in") != F.col("_total"))
+    )
+    while True:
+        expected = _with_next_state(walked)
+        again = expected.filter(started_wrongly).select("key", "chunk").distinct().checkpoint()
+        if again.isEmpty():
+            return walked.select("key", "seq", "stock", "done")
+        rows = expected.join(again, ["key", "chunk"], "left_semi").select(
+            *_INPUT, "chunk", F.col("_stock").alias("stock_in"), F.col("_count").alias("count_in"), F.col("_total").alias("total_in")
+        )
+        walked = walked.join(again, ["key", "chunk"], "left_anti").unionByName(_walk_chunks(rows)).checkpoint()
 
 
 def admit_in_order(
-    events: DataFrame, key: str, order: str, qty: str, eligible: str, start: str, chunk_width: int = 1 << 16,
-    shift: str | None = None, max_table: int = 1 << 22,
+    events: DataFrame, key: str, order: str, qty: str, eligible: str, start: str, chunk_width: int = CHUNK_WIDTH,
+    shift: str | None = None,
 ) -> DataFrame:
     """Decide eligible requests per ``key`` in ``order`` against available stock ``start``.
 
     ``events`` has one row per request with a unique ``order`` per key;
     ``eligible`` requests (quantity >= 1) compete for stock, the others only
-    observe it. ``start`` is the key's initial available amount, equal on all
-    its rows. Returns (key, order, accepted, available_after): ``accepted``
-    is null for ineligible rows, ``available_after`` is the available amount
-    after the row.
-
-    With ``shift``, ineligible rows may also move the available amount
-    unconditionally by that column's value (positive or negative). Transfer
-    tables then span the key's reachable range: from min(start, 0) plus all
-    negative shifts to start plus all positive shifts. A key whose range
-    exceeds ``max_table`` values is replayed as one chunk instead.
+    observe it or, with ``shift``, move it by that column's value. ``start``
+    is equal on all rows of a key. Returns (key, order, accepted,
+    available_after): ``accepted`` is null for ineligible rows.
     """
-    ev = events.select(
-        F.col(key).alias("_key"),
-        F.col(order).alias("_order"),
-        F.col(qty).cast("bigint").alias("_qty"),
-        F.coalesce(F.col(eligible), F.lit(False)).alias("_eligible"),
-        F.col(start).cast("bigint").alias("_start"),
-        (F.coalesce(F.col(shift).cast("bigint"), F.lit(0)) if shift else F.lit(0).cast("bigint")).alias("_shift"),
-    )
-    shifted = F.when(F.col("_eligible"), F.lit(0)).otherwise(F.col("_shift"))
-    ranges = ev.groupBy("_key").agg(
-        (F.least(F.first("_start"), F.lit(0)) + F.sum(F.least(shifted, F.lit(0)))).alias("_lo"),
-        (F.first("_start") + F.sum(F.greatest(shifted, F.lit(0)))).alias("_hi"),
-    )
-    wide = (F.col("_hi") - F.col("_lo")) >= max_table
-    ev = ev.join(ranges, "_key").withColumn(
-        "_chunk", F.when(wide, F.lit(0)).otherwise(F.floor(F.col("_order") / F.lit(chunk_width))).cast("bigint")
-    )
-
-    chunks = ev.groupBy("_key", "_chunk").agg(
-        F.first("_start").alias("_start"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi")
-    )
-    spans = chunks.groupBy("_key").agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last"))
-    chunks = chunks.join(spans, "_key")
-    # A key whose requests fit in one chunk starts it from its initial value;
-    # only keys spread over several chunks need transfer tables.
-    single = chunks.filter(F.col("_first") == F.col("_last")).select("_key", "_chunk", F.col("_start").alias("_from"))
-    multi = chunks.filter(F.col("_first") < F.col("_last"))
-    needs_table = multi.filter(F.col("_chunk") < F.col("_last")).select("_key", "_chunk")
-    tables = (
-        ev.join(needs_table, ["_key", "_chunk"], "left_semi")
-        .groupBy("_key", "_chunk")
-        .applyInPandas(_transfer, "_key long, _chunk long, _table array<long>")
-    )
-    composed = (
-        multi.select("_key", "_chunk", "_start", "_lo")
-        .join(tables, ["_key", "_chunk"], "left")
-        .groupBy("_key")
-        .applyInPandas(_compose, "_key long, _chunk long, _from long")
-    )
-    starts = single.unionByName(composed)
-    decided = (
-        ev.join(starts, ["_key", "_chunk"])
-        .repartition("_key", "_chunk")
-        .sortWithinPartitions("_key", "_chunk", "_order")
-        .mapInPandas(_replay_partitions, "_key long, _order long, _ok boolean, _after long")
+    competes: Column = F.coalesce(F.col(eligible), F.lit(False))
+    moves = F.coalesce(F.col(shift), F.lit(0)) if shift else F.lit(0)
+    none = F.lit(0)
+    rows = events.select(
+        F.col(key).alias("key"), F.col(order).alias("seq"), F.when(competes, TAKE).otherwise(MOVE).alias("op"),
+        F.when(competes, F.col(qty)).otherwise(moves).alias("quantity"),
+        none.alias("holder"), F.col(start).alias("stock0"), none.alias("count0"), none.alias("total0"),
     )
-    return decided.select(
-        F.col("_key").alias(key), F.col("_order").alias(order), F.col("_ok").alias("accepted"), F.col("_after").alias("available_after")
+    decided = decide_in_order(rows, chunk_width)
+    asked = events.select(F.col(key).alias("key"), F.col(order).alias("seq"), competes.alias("_competes"))
+    return decided.join(asked, ["key", "seq"]).select(
+        F.col("key").alias(key), F.col("seq").alias(order), F.when(F.col("_competes"), F.col("done") == 1).alias("accepted"),
+        F.col("stock").alias("available_after"),
     )

@@ -1,391 +1,221 @@
 """A mixed batch of order requests applied in seq order to one evolving state.
 
 Requests of every kind (create, insert, update, delete, get, cancel) act on
-one state: which orders exist, which lines each (order, product) pair holds,
-and each product's stock. The state is split along the keys the requests
-touch, so that each part is evaluated where its key lives:
-
-1. Order lives. An order exists from the start (order_headers) or from the
-   seq of the create request that made it, until the first cancel request
-   after that. This is an aggregation per order.
-2. Stock and lines, per product. Inserts take stock only when it suffices;
-   updates move stock by their quantity change without a test; deletes remove
-   a pair's lines; a request on an order that does not exist at its seq finds
-   nothing. Stock admission runs as the chunked parallel prefix of
-   ``martkit.operators.admission`` (updates as unconditional shifts), and the
-   pair effects (lines matched, quantity change) as a streamed pass per
-   (order, product). The two depend on each other, so they are iterated to
-   their fixed point, which is the sequential result (see
-   ``_decide_in_parallel``). A streamed sequential fold per product remains
-   as the fallback when the iteration does not settle.
-3. Line counts for get and cancel requests are read from the per-pair
-   line-count changes the fold emits, at each request's seq.
-
-Output: one row per request with the normalised action, a status and the
-numbers that describe its effect.
+which orders exist, which lines they have and how much stock products have.
+Each part is evaluated where its key lives:
+
+1. An order exists from the start, or from the create request that made it,
+   until the first cancel request after that.
+2. Stock and lines are decided per product by ``decide_in_order``: inserts take
+   stock only if it suffices, updates move it in any case, deletes and cancels
+   don't give it back. A request on an order that doesn't exist at its seq
+   finds nothing.
+3. Get and cancel requests count the order's lines at their seq with a running
+   sum over the line changes.
+
+The state after the batch follows from the decisions: each pair of order and
+product keeps the last values that updates gave it and loses the lines that are
+older than its last delete.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.text import norm
-from martkit.operators.admission import admit_in_order
-from martkit.operators.ranking import position_in_group
-from martkit.operators.rows import unique_lines
-from martkit.session import checkpoint_dir
+from martkit.operators.admission import ADD, CHUNK_WIDTH, CLEAR, SET, TOUCH, WATCH, decide_in_order
+from martkit.operators.rows import lines_of, unique_lines_by_order
+from martkit.plans.maintenance import accepted_lines, create_orders, line_total, new_headers, restocked_products
+from martkit.session import checkpoint_dir, fresh_path, output_dir
+from martkit.sources.sinks import write_snapshot
 from martkit.sources.tables import Tables
 
 OUTCOME_COLUMNS = ["seq", "action", "order_id", "product_id", "status", "new_order_id", "lines_affected", "stock_after"]
+PAIR = ["order_id", "product_id"]
 
-_FOLD_SCHEMA = (
-    "seq long, status string, lines_affected int, stock_after int, "
-    "changed_order long, changed_count int"
-)
-
-
-def order_lives(reqs: DataFrame, orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lives, created): per order the seq it appears at (null: from the start) and the seq it is cancelled at.
-
-    ``created`` maps accepted create requests to their new order ids: the
-    largest existing id plus the rank of the request among accepted creates.
-    """
-    creates = reqs.filter(F.col("action") == "create").join(
-        customers.select("customer_id").withColumn("_known", F.lit(True)), "customer_id", "left"
-    )
-    accepted = creates.filter(F.col("_known")).withColumn("_all", F.lit(0))
-    ranked = position_in_group(accepted.select("seq", "_all"), "_all", ["seq"], out="_rank")
-    top = orders.select(F.max("order_id")).scalar()
-    created = ranked.select("seq", (F.coalesce(top, F.lit(0)) + F.col("_rank")).alias("new_order_id"))
-    births = orders.select("order_id", F.lit(None).cast("bigint").alias("born")).unionByName(
-        created.select(F.col("new_order_id").alias("order_id"), F.col("seq").alias("born"))
-    )
-    cancels = reqs.filter((F.col("action") == "cancel") & F.col("order_id").isNotNull()).select("order_id", F.col("seq").alias("_c"))
-    first_cancel = births.join(cancels, "order_id").filter(F.col("born").isNull() | (F.col("_c") > F.col("born"))).groupBy(
-        "order_id"
-    ).agg(F.min("_c").alias("died"))
-    lives = births.join(first_cancel, "order_id", "left")
-    return lives, created
 
+def with_target_order(requests: DataFrame, created: DataFrame) -> DataFrame:
+    """Requests with a normalised action, and the order that ``create_seq`` stands for where order_id is null."""
+    reqs = requests.withColumn("action", norm("action"))
+    if "create_seq" not in reqs.columns:
+        return reqs
+    made = created.filter(F.col("new_order_id").isNotNull()).select(F.col("seq").alias("create_seq"), F.col("new_order_id").alias("_made"))
+    return reqs.join(made, "create_seq", "left").withColumn("order_id", F.coalesce("order_id", "_made")).drop("create_seq", "_made")
 
-class _ProductState:
-    """Stock and the present lines of one product's pairs, as the fold walks its events."""
 
-    def __init__(self, row):
-        self.known = bool(row.product_known)
-        self.stock = int(row.stock) if self.known else None
-        self.reorder = int(row.reorder) if self.known else None
-        self.pairs: dict[int, dict[int, int]] = {}
+def order_lives(reqs: DataFrame, orders: DataFrame, created: DataFrame) -> DataFrame:
+    """Per requested order that ever exists: the seq it appears at (null: from the start) and is cancelled at (null: never)."""
+    asked = reqs.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
+    stored = lines_of(orders, asked).select("order_id").distinct().withColumn("born", F.lit(None).cast("bigint"))
+    made = created.filter(F.col("new_order_id").isNotNull()).select(F.col("new_order_id").alias("order_id"), F.col("seq").alias("born"))
+    births = stored.unionByName(made)
+    cancels = reqs.filter(F.col("action") == "cancel").select("order_id", F.col("seq").alias("_cancel"))
+    ends = births.join(cancels, "order_id").filter(F.col("born").isNull() | (F.col("_cancel") > F.col("born")))
+    return births.join(ends.groupBy("order_id").agg(F.min("_cancel").alias("died")), "order_id", "left").withColumn("_exists", F.lit(True))
 
-    def apply(self, row):
-        """Decide one request; returns (status, lines_affected, changed_order, changed_count)."""
-        alive = bool(row.order_known) and (pd.isna(row.born) or row.born < row.seq) and (pd.isna(row.died) or row.seq < row.died)
-        o = None if pd.isna(row.order_id) else int(row.order_id)
-        has_product = not pd.isna(row.product_id)
-        if row.action == "insert":
-            q = None if pd.isna(row.quantity) else int(row.quantity)
-            if not alive:
-                return "unknown_order", 0, None, None
-            if not self.known or not has_product:
-                return "unknown_product", 0, None, None
-            if q is None or q < 1:
-                return "bad_quantity", 0, None, None
-            if q > self.stock - self.reorder:
-                return "insufficient_stock", 0, None, None
-            self.stock -= q
-            lines = self.pairs.setdefault(o, {})
-            lines[int(row.new_line_id)] = q
-            return "ok", 1, o, len(lines)
-        present = self.pairs.get(o, {}) if alive and has_product else {}
-        if not present:
-            return "not_found", 0, None, None
-        if row.action == "update":
-            if not pd.isna(row.quantity):
-                q = int(row.quantity)
-                delta = sum(q - old for old in present.values())
-                for line_id in present:
-                    present[line_id] = q
-                if self.known:
-                    self.stock -= delta
-            return "ok", len(present), None, None
-        affected = len(present)
-        self.pairs[o] = {}
-        return "ok", affected, o, 0
 
+def order_maintenance(
+    requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, created: DataFrame, chunk_width: int = CHUNK_WIDTH,
+) -> DataFrame:
+    """Every request with its outcome: ``OUTCOME_COLUMNS`` and the values it asked for.
 
-def _fold_partitions(batches):
-    """Sequential fold per product over rows sorted by product, initial lines first, then seq.
-
-    State is carried across Arrow batches, so a product's events stream
-    through the fold instead of being gathered into one frame.
-    """
-    product = object()
-    state = None
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            key = None if pd.isna(row.product_id) else int(row.product_id)
-            if key != product or state is None:
-                product, state = key, _ProductState(row)
-            if row.kind == "line":
-                state.pairs.setdefault(int(row.order_id), {})[int(row.line_id)] = int(row.quantity)
-                continue
-            status, affected, changed_order, changed_count = state.apply(row)
-            out.append((row.seq, status, affected, state.stock, changed_order, changed_count))
-        frame = pd.DataFrame(out, columns=["seq", "status", "lines_affected", "stock_after", "changed_order", "changed_count"])
-        yield frame.astype({"seq": np.int64, "lines_affected": np.int32, "stock_after": "Int32", "changed_order": "Int64", "changed_count": "Int32"})
-
-
-def _pair_partitions(batches):
-    """Per (order, product) pair: line count and quantity sum through its requests.
-
-    Rows arrive sorted by pair and seq, carrying the pair's initial count and
-    sum. After an update with a quantity all present lines hold it, so the
-    pair is fully described by (count, sum).
+    ``created`` holds the outcomes of the create requests, see ``create_orders``.
     """
-    pair = None
-    n = total = 0
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            key = (int(row.order_id), int(row.product_id))
-            if key != pair:
-                pair, n, total = key, int(row.n0), int(row.s0)
-            affected, delta, changed = 0, 0, None
-            admitted = row.accepted is not None and not pd.isna(row.accepted) and bool(row.accepted)
-            if row.action == "insert":
-                if admitted:
-                    n, total = n + 1, total + int(row.quantity)
-                    affected, changed = 1, n
-            elif row.alive and n > 0:
-                affected = n
-                if row.action == "update":
-                    if not pd.isna(row.quantity):
-                        q = int(row.quantity)
-                        delta = n * q - total
-                        total = n * q
-                else:
-                    n, total, changed = 0, 0, 0
-            out.append((row.seq, affected, delta, changed))
-        frame = pd.DataFrame(out, columns=["seq", "lines_affected", "delta", "changed_count"])
-        yield frame.astype({"seq": np.int64, "lines_affected": np.int32, "delta": np.int64, "changed_count": "Int32"})
+    checkpoint_dir(requests.sparkSession)
+    reqs = with_target_order(requests, created)
+    reqs = reqs.join(order_lives(reqs, orders, created), "order_id", "left").withColumn(
+        "_alive",
+        F.col("_exists").isNotNull()
+        & (F.col("born").isNull() | (F.col("born") < F.col("seq")))
+        & (F.col("died").isNull() | (F.col("seq") <= F.col("died"))),
+    ).checkpoint()
+    asked = reqs.filter("_alive").select("order_id").distinct()
+    held = unique_lines_by_order(lines_of(lines, asked)).groupBy(*PAIR).agg(
+        F.count("*").alias("_count"), F.sum("order_qty").alias("_total")
+    ).checkpoint()
 
-
-def _decide_in_parallel(events: DataFrame, initial: DataFrame, max_rounds: int, chunk_width: int) -> DataFrame | None:
-    """Product-scoped decisions by iterating stock admission and pair effects to their fixed point.
-
-    Admission needs each update's stock change, and an update's change
-    depends on which earlier inserts of its pair were admitted. Starting from
-    admission without update changes, each round recomputes the pair effects
-    from the current admissions and then the admissions from those changes.
-    If a round admits exactly what the previous one did, the decisions are
-    the sequential ones: at the first request where they differed, both would
-    see the same earlier decisions and so decide alike. Each round fixes at
-    least the earliest wrong decision; returns None if ``max_rounds`` is not
-    enough, so the caller can fall back to the sequential fold.
-    """
-    checkpoint_dir(events.sparkSession)
-    pair_cols = ["order_id", "product_id"]
-    init = initial.groupBy(*pair_cols).agg(F.count("*").alias("n0"), F.sum("quantity").alias("s0"))
-    in_pairs = (
-        events.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .join(init, pair_cols, "left")
-        .select("seq", "action", *pair_cols, "quantity", "alive",
-                F.coalesce("n0", F.lit(0)).alias("n0"), F.coalesce("s0", F.lit(0)).alias("s0"))
+    catalogue = products.select(
+        "product_id", (F.col("safety_stock_level") - F.col("reorder_point")).alias("_free"), F.col("reorder_point").alias("_reserve")
     )
-    stocked = events.filter(F.col("product_known")).select(
-        "seq", "product_id", "quantity", "_eligible", (F.col("stock") - F.col("reorder")).alias("_start"), "reorder", "action"
+    action = F.col("action")
+    refusal = (
+        F.when(~F.col("_alive"), "unknown_order")
+        .when(F.col("_free").isNull(), "unknown_product")
+        .when(F.col("quantity").isNull() | (F.col("quantity") < 1), "bad_quantity")
     )
-
-    def admit(shifts: DataFrame | None) -> DataFrame:
-        frame = stocked
-        if shifts is not None:
-            frame = frame.join(shifts, "seq", "left").withColumn(
-                "_shift", F.when(F.col("action") == "update", -F.coalesce(F.col("delta"), F.lit(0)))
-            )
-        return admit_in_order(
-            frame, "product_id", "seq", "quantity", "_eligible", "_start", chunk_width,
-            shift="_shift" if shifts is not None else None,
-        ).drop("product_id").checkpoint()
-
-    def pair_effects(admitted: DataFrame) -> DataFrame:
-        return (
-            in_pairs.join(admitted.select("seq", "accepted"), "seq", "left")
-            .repartition(*pair_cols)
-            .sortWithinPartitions(*pair_cols, "seq")
-            .mapInPandas(_pair_partitions, "seq long, lines_affected int, delta long, changed_count int")
-        )
-
-    admitted = admit(None)
-    for _ in range(max_rounds):
-        effects = pair_effects(admitted).checkpoint()
-        again = admit(effects.select("seq", "delta"))
-        moved = again.join(admitted.select("seq", F.col("accepted").alias("_was")), "seq").filter(
-            ~F.col("accepted").eqNullSafe(F.col("_was"))
-        ).count()
-        admitted = again
-        if moved == 0:
-            break
-    else:
-        return None
-    decided = events.join(admitted, "seq", "left").join(effects, "seq", "left")
+    op = (
+        F.when((action == "insert") & refusal.isNull(), ADD)
+        .when(~F.col("_alive") | (action == "insert"), WATCH)
+        .when(action == "delete", CLEAR)
+        .when(F.col("quantity").isNotNull(), SET)
+        .otherwise(TOUCH)
+    )
+    staged = reqs.filter(action.isin("insert", "update", "delete")).join(catalogue, "product_id", "left").withColumn("_refusal", refusal)
+    zero = F.lit(0)
+    decided = decide_in_order(
+        staged.filter(F.col("product_id").isNotNull()).join(held, PAIR, "left").select(
+            F.col("product_id").alias("key"), "seq", op.alias("op"), F.coalesce("quantity", zero).alias("quantity"),
+            F.coalesce("order_id", zero).alias("holder"), F.coalesce("_free", zero).alias("stock0"),
+            F.coalesce("_count", zero).alias("count0"), F.coalesce("_total", zero).alias("total0"),
+        ),
+        chunk_width,
+    ).drop("key")
+    found = F.coalesce("done", zero)
+    changes = staged.join(decided, "seq", "left").select(
+        "seq", "order_id", "action", found.cast("int").alias("_found"), (F.col("stock") + F.col("_reserve")).cast("int").alias("stock_after"),
+        F.when(action == "insert", F.coalesce("_refusal", F.when(found > 0, "ok").otherwise("insufficient_stock")))
+        .otherwise(F.when(found > 0, "ok").otherwise("not_found")).alias("_status"),
+    ).checkpoint()
+
+    # Lines that an order has when a get or cancel request looks at it.
+    looks = reqs.filter(action.isin("get", "cancel") & F.col("_alive")).select("order_id", "seq", zero.alias("_change"), F.lit(True).alias("_look"))
+    moved = F.when(action == "insert", F.col("_found")).when(action == "delete", -F.col("_found"))
+    steps = changes.filter(moved != 0).select("order_id", "seq", moved.alias("_change"), F.lit(False).alias("_look"))
+    at_first = held.select("order_id", F.lit(None).cast("bigint").alias("seq"), F.col("_count").alias("_change"), F.lit(False).alias("_look"))
+    so_far = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    seen = (
+        looks.unionByName(steps).unionByName(at_first)
+        .withColumn("_lines", F.sum("_change").over(so_far)).filter("_look").select("seq", "_lines")
+    )
+    lines_seen = F.coalesce("_lines", zero)
     status = (
-        F.when(F.col("action") == "insert", F.coalesce("_pre", F.when(F.col("accepted"), "ok").otherwise("insufficient_stock")))
-        .when(F.coalesce("lines_affected", F.lit(0)) > 0, "ok")
-        .otherwise("not_found")
+        F.when(action == "create", F.when(F.col("new_order_id").isNotNull(), "ok").otherwise("unknown_customer"))
+        .when(action.isin("get", "cancel") & ~F.col("_alive"), "unknown_order")
+        .when((action == "cancel") | ((action == "get") & (lines_seen > 0)), "ok")
+        .when(action == "get", "no_lines")
+        .otherwise(F.coalesce("_status", F.lit("unknown_action")))
     )
-    return decided.select(
-        "seq", status.alias("status"),
-        F.when(F.col("action") == "insert", F.when(F.col("accepted"), 1).otherwise(0))
-        .otherwise(F.coalesce("lines_affected", F.lit(0))).cast("int").alias("lines_affected"),
-        (F.col("available_after") + F.col("reorder")).cast("int").alias("stock_after"),
-        F.when(F.col("changed_count").isNotNull(), F.col("order_id")).alias("changed_order"),
-        F.col("changed_count"),
+    return (
+        reqs.join(changes.drop("order_id", "action"), "seq", "left").join(seen, "seq", "left")
+        .join(created.select("seq", "new_order_id"), "seq", "left")
+        .select(
+            "seq", "action", "order_id", "product_id", status.alias("status"), "new_order_id",
+            F.coalesce("_found", lines_seen).cast("int").alias("lines_affected"), "stock_after",
+            "quantity", "unit_price", "discount", "special_offer_id", "requested_at",
+        )
     )
 
 
-def order_maintenance(
-    requests: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame,
-    parallel: bool = True, max_rounds: int = 12, chunk_width: int = 1 << 16, fallback: bool = True,
-    hot_threshold: int = 1 << 16,
-) -> DataFrame:
-    """Outcome of every request; see the module notes.
+def state_after(
+    decisions: DataFrame, created: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(order headers, order lines, products) as the batch leaves them, new orders and lines included."""
+    ok = decisions.filter(F.col("status") == "ok")
+    cancelled = ok.filter(F.col("action") == "cancel").select("order_id").distinct()
+    headers = orders.unionByName(new_headers(created, orders)).join(cancelled, "order_id", "left_anti").select(*orders.columns)
 
-    Products are independent here, so they are routed by volume: a product
-    with more than ``hot_threshold`` requests is decided by the fixed-point
-    iteration of ``_decide_in_parallel`` (with ``parallel``), every other
-    product by the streamed sequential fold in one pass, whose per-product
-    work the threshold bounds. If the iteration does not settle within
-    ``max_rounds`` the hot products also take the sequential fold (with
-    ``fallback=False`` that case raises instead).
-    """
-    reqs = requests.select(
-        "seq", norm("action").alias("action"), "order_id", "product_id", "customer_id", "quantity"
-    )
-    lives, created = order_lives(reqs, orders, customers)
-    life = lives.select("order_id", "born", "died", F.lit(True).alias("order_known"))
+    def last(field: str):
+        """The last value that an update gave the field, with its seq."""
+        given = (F.col("action") == "update") & F.col(field).isNotNull()
+        return F.max(F.when(given, F.struct("seq", F.col(field).alias("value")))).alias(f"_{field}")
 
-    product_reqs = reqs.filter(F.col("action").isin("insert", "update", "delete"))
-    top_line = lines.select(F.max("line_id")).scalar()
-    first_insert = product_reqs.filter(F.col("action") == "insert").select(F.min("seq")).scalar()
-    catalogue = products.select(
-        "product_id", F.col("safety_stock_level").alias("stock"), F.col("reorder_point").alias("reorder"),
-        F.lit(True).alias("product_known"),
-    )
-    events = (
-        product_reqs.join(life, "order_id", "left")
-        .withColumn("order_known", F.coalesce("order_known", F.lit(False)))
-        .withColumn("new_line_id", F.coalesce(F.lit(top_line), F.lit(0)) + 1 + F.col("seq") - first_insert)
-        .withColumn("kind", F.lit("request"))
-        .withColumn("line_id", F.lit(None).cast("bigint"))
-    )
-    pairs = product_reqs.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    initial = (
-        unique_lines(lines).select("order_id", "product_id", "line_id", F.col("order_qty").alias("quantity"))
-        .join(pairs, ["order_id", "product_id"], "left_semi")
-        .withColumn("kind", F.lit("line"))
-    )
-    fold_input = events.unionByName(initial, allowMissingColumns=True).join(catalogue, "product_id", "left").withColumn(
-        "product_known", F.coalesce("product_known", F.lit(False))
-    )
-    fold_cols = [
-        "kind", "seq", "action", "order_id", "product_id", "quantity", "line_id", "new_line_id", "born", "died",
-        "order_known", "product_known", "stock", "reorder",
-    ]
-    alive_at = F.col("order_known") & (F.col("born").isNull() | (F.col("born") < F.col("seq"))) & (
-        F.col("died").isNull() | (F.col("seq") < F.col("died"))
-    )
-    pre = (
-        F.when(~alive_at, "unknown_order")
-        .when(~F.col("product_known") | F.col("product_id").isNull(), "unknown_product")
-        .when(F.col("quantity").isNull() | (F.col("quantity") < 1), "bad_quantity")
+    patches = ok.filter(F.col("action").isin("update", "delete")).groupBy(*PAIR).agg(
+        last("quantity"), last("unit_price"), last("discount"),
+        F.max(F.when(F.col("action") == "update", F.col("seq"))).alias("_updated"),
+        F.max(F.when(F.col("action") == "delete", F.col("seq"))).alias("_cleared"),
     )
-    staged = (
-        events.join(catalogue, "product_id", "left")
-        .withColumn("product_known", F.coalesce("product_known", F.lit(False)))
-        .withColumn("alive", alive_at)
-        .withColumn("_pre", F.when(F.col("action") == "insert", pre))
-        .withColumn("_eligible", (F.col("action") == "insert") & F.col("_pre").isNull())
-    )
-    hot = (
-        product_reqs.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("_n"))
-        .filter(F.col("_n") > hot_threshold).select("product_id")
-    )
-    if not parallel or hot.isEmpty():
-        folded = _sequential_decisions(fold_input, fold_cols)
-    else:
-        in_parallel = _decide_in_parallel(
-            staged.join(hot, "product_id", "left_semi"), initial.join(hot, "product_id", "left_semi"), max_rounds, chunk_width
-        )
-        if in_parallel is None:
-            if not fallback:
-                raise RuntimeError(f"order decisions did not settle within {max_rounds} rounds")
-            folded = _sequential_decisions(fold_input, fold_cols)
-        else:
-            rest = _sequential_decisions(fold_input.join(hot, "product_id", "left_anti"), fold_cols)
-            folded = in_parallel.unionByName(rest)
-    return _assemble(reqs, folded, product_reqs, lines, life, created)
+    offers = products.select("product_id", "list_price", "special_offer_ids")
 
+    def later(field: str, own):
+        """The patched value if it came after the inserted line did, else the line's own."""
+        return F.when(F.col(f"_{field}.seq") > F.col("seq"), F.col(f"_{field}.value")).otherwise(own)
 
-def _sequential_decisions(fold_input: DataFrame, fold_cols: list[str]) -> DataFrame:
-    return (
-        fold_input.select(*fold_cols)
-        .withColumn("_first", F.when(F.col("kind") == "line", 0).otherwise(1))
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", "_first", "seq")
-        .drop("_first")
-        .mapInPandas(_fold_partitions, _FOLD_SCHEMA)
+    added = (
+        ok.filter(F.col("action") == "insert").join(offers, "product_id").join(patches, PAIR, "left")
+        .filter(F.col("_cleared").isNull() | (F.col("_cleared") < F.col("seq")))
+        .select(
+            "seq", *PAIR, "status", "requested_at", later("quantity", F.col("quantity")).alias("quantity"),
+            later("unit_price", F.coalesce("unit_price", "list_price")).alias("unit_price"),
+            later("discount", F.coalesce("discount", F.lit(0).cast("decimal(19,4)"))).alias("discount"),
+            F.coalesce("special_offer_id", F.array_min("special_offer_ids"), F.lit(1)).alias("special_offer_id"),
+        )
     )
+    patched = unique_lines_by_order(lines).join(patches, PAIR, "left").filter(F.col("_cleared").isNull())
+    values = {
+        "order_qty": F.coalesce("_quantity.value", "order_qty"),
+        "unit_price": F.coalesce("_unit_price.value", "unit_price"),
+        "unit_price_discount": F.coalesce("_discount.value", "unit_price_discount"),
+    }
+    total = line_total(values["unit_price"], values["unit_price_discount"], values["order_qty"])
+    values["line_total"] = F.when(F.col("_updated").isNotNull(), total).otherwise(F.col("line_total"))
+    stored = patched.select(*[values.get(c, F.col(c)).alias(c) for c in lines.columns])
+    remaining = stored.unionByName(accepted_lines(added, lines)).join(cancelled, "order_id", "left_anti").select(*lines.columns)
 
+    stock = decisions.filter(F.col("stock_after").isNotNull()).groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("_stock"))
+    return headers, remaining, restocked_products(products, stock)
 
-def _assemble(
-    reqs: DataFrame, folded: DataFrame, product_reqs: DataFrame, lines: DataFrame, life: DataFrame, created: DataFrame
-) -> DataFrame:
-    """One outcome row per request from the product decisions, the order lives and the creates."""
-    # Line counts per pair over time: initial counts, then the fold's changes.
-    all_initial = unique_lines(lines).groupBy("order_id", "product_id").agg(F.count("*").cast("int").alias("_count")).withColumn(
-        "_at", F.lit(None).cast("bigint")
-    )
-    changes = folded.filter(F.col("changed_order").isNotNull()).join(product_reqs.select("seq", "product_id"), "seq").select(
-        F.col("changed_order").alias("order_id"), "product_id", F.col("changed_count").alias("_count"), F.col("seq").alias("_at")
-    )
-    timeline = all_initial.unionByName(changes)
-    probes = reqs.filter(F.col("action").isin("get", "cancel")).select("seq", "order_id").join(life, "order_id", "left")
-    alive = F.coalesce(F.col("order_known"), F.lit(False)) & (F.col("born").isNull() | (F.col("born") < F.col("seq"))) & (
-        F.col("died").isNull() | (F.col("seq") <= F.col("died"))
-    )
-    at_probe = probes.filter(alive).join(timeline, "order_id").filter(F.col("_at").isNull() | (F.col("_at") < F.col("seq")))
-    per_pair = at_probe.groupBy("seq", "product_id").agg(
-        F.max_by("_count", F.coalesce(F.col("_at"), F.lit(-(2**62)))).alias("_count")
-    )
-    counts = per_pair.groupBy("seq").agg(F.sum("_count").cast("int").alias("_lines"))
-    probe_out = probes.join(counts, "seq", "left").select(
-        "seq",
-        F.when(~alive, "unknown_order").when(F.coalesce("_lines", F.lit(0)) > 0, "ok").otherwise(
-            F.when(F.col("seq") == F.col("died"), "ok").otherwise("no_lines")
-        ).alias("_pstatus"),
-        F.when(alive, F.coalesce("_lines", F.lit(0))).otherwise(0).alias("_plines"),
+
+def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, units and value of every order; zero for an order without lines."""
+    sums = lines.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.sum("order_qty").alias("units"), F.sum("line_total").cast("decimal(38,6)").alias("line_value")
     )
-    create_out = reqs.filter(F.col("action") == "create").join(created, "seq", "left").select(
-        "seq", F.when(F.col("new_order_id").isNotNull(), "ok").otherwise("unknown_customer").alias("_cstatus"), "new_order_id"
-    )
-    return (
-        reqs.join(folded.select("seq", "status", "lines_affected", "stock_after"), "seq", "left")
-        .join(probe_out, "seq", "left")
-        .join(create_out, "seq", "left")
-        .select(
-            "seq", "action", "order_id", "product_id",
-            F.coalesce("status", "_pstatus", "_cstatus", F.lit("unknown_action")).alias("status"),
-            "new_order_id",
-            F.coalesce("lines_affected", "_plines", F.lit(0)).cast("int").alias("lines_affected"),
-            "stock_after",
-        )
+    return orders.select("order_id", "customer_id").join(sums, "order_id", "left").na.fill(0, ["line_count", "units"]).withColumn(
+        "line_value", F.coalesce("line_value", F.lit(0).cast("decimal(38,6)"))
     )
 
 
-def run_order_maintenance_batch(spark: SparkSession, root: str) -> DataFrame:
+def apply_batch(spark: SparkSession, root: str, requests: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Decide ``requests`` on the tables under ``root`` and write the outcomes and the new tables under ``target``."""
     t = Tables(spark, root)
-    return order_maintenance(t.order_requests, t.order_headers, t.order_lines, t.products, t.customer_accounts)
+    created = write_snapshot(create_orders(requests, t.order_headers, t.customer_accounts, t.addresses), f"{target}/created")
+    decisions = write_snapshot(order_maintenance(requests, t.order_headers, t.order_lines, t.products, created), f"{target}/outcomes")
+    headers, lines, products = state_after(decisions, created, t.order_headers, t.order_lines, t.products)
+    return {
+        "outcomes": decisions.select(*OUTCOME_COLUMNS),
+        "order_headers": write_snapshot(headers, f"{target}/order_headers"),
+        "order_lines": write_snapshot(lines, f"{target}/order_lines"),
+        "products": write_snapshot(products, f"{target}/products"),
+    }
+
+
+def run_order_maintenance_batch(spark: SparkSession, root: str) -> DataFrame:
+    target = fresh_path(output_dir(spark), "order_maintenance_batch")
+    return apply_batch(spark, root, Tables(spark, root).order_requests, target)["outcomes"]
+
+
+def run_orders_after_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    target = fresh_path(output_dir(spark), "orders_after_maintenance")
+    state = apply_batch(spark, root, Tables(spark, root).order_batch, target)
+    return order_totals(state["order_headers"], state["order_lines"])

@@ -118,7 +118,7 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
 )
 
 
-LOADED_TABLES = list(SCHEMAS)
+LOADED_TABLES = [name for name in SCHEMAS if name != "order_batch"]  # a batch is applied, not loaded
 
 
 def classify_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -191,7 +191,7 @@ LOAD_SALES_TABLES_SQL = " UNION ALL ".join(
               AND ({', '.join(KEYS[name])}) IN (SELECT ({', '.join(KEYS[name])}) FROM (SELECT DISTINCT * FROM {name}) e
                                   GROUP BY {', '.join(KEYS[name])} HAVING count(*) = 1)) AS rows_quarantined,
          (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicates_dropped"""
-    for name in SCHEMAS
+    for name in LOADED_TABLES
 )
 
 

@@ -65,6 +65,11 @@ _DDL = {
         f"quantity int, unit_price {MONEY}, discount decimal(19,4), special_offer_id int, "
         "requested_at timestamp_ntz"
     ),
+    "order_batch": (
+        "seq bigint, action string, order_id bigint, create_seq bigint, product_id bigint, customer_id bigint, "
+        f"quantity int, unit_price {MONEY}, discount decimal(19,4), special_offer_id int, "
+        "requested_at timestamp_ntz"
+    ),
     "customer_dim": (
         "customer_id bigint, name string, address string, phone_number string, "
         "previous_address string, effective_date timestamp_ntz, expiry_date timestamp_ntz, "

@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from martkit.operators.admission import admit_in_order
 from martkit.plans import maintenance as m
@@ -31,35 +29,39 @@ def test_job_matches_sql(spark, request, which, name, run, sql):
     assert_same_rows(run(spark, folder), duck(folder), sql)
 
 
-def sequential_admission(rows, starts):
-    """Plain per-key loop: rows are (key, order, qty, eligible)."""
+def sequential_with_shifts(rows, starts):
+    """rows: (key, order, qty, eligible, shift); shifts apply to ineligible rows."""
     avail = dict(starts)
     out = {}
-    for key, order, qty, eligible in sorted(rows, key=lambda r: (r[0], r[1])):
+    for key, order, qty, eligible, shift in sorted(rows, key=lambda r: (r[0], r[1])):
         ok = None
         if eligible:
             ok = qty <= avail[key]
             if ok:
                 avail[key] -= qty
+        else:
+            avail[key] += shift
         out[(key, order)] = (ok, avail[key])
     return out
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=7))
-def test_chunked_admission_equals_sequential_fold(spark, seed, width):
-    rnd = random.Random(seed)
-    starts = {k: rnd.randint(-3, 30) for k in range(3)}
-    rows = []
-    for order in range(60):
-        key = rnd.choice([0, 0, 0, 1, 2])  # key 0 is hot
-        qty = rnd.randint(1, 9)
-        rows.append((key, order, qty, rnd.random() > 0.2))
+@pytest.mark.parametrize("width", range(1, 8))
+def test_chunked_admission_equals_sequential_fold(spark, width):
+    """Thirty random streams of three keys each, side by side; half of them also move the stock unconditionally."""
+    rnd = random.Random(width)
+    rows, starts = [], {}
+    for case in range(30):
+        starts.update({3 * case + k: rnd.randint(-3, 30) for k in range(3)})
+        for order in range(60):
+            key = 3 * case + rnd.choice([0, 0, 0, 1, 2])  # the first key is hot
+            eligible = rnd.random() > 0.3
+            rows.append((key, order, rnd.randint(1, 9), eligible, 0 if eligible or case % 2 else rnd.randint(-6, 6)))
     df = spark.createDataFrame(
-        [(k, o, q, e, starts[k]) for k, o, q, e in rows], "k long, o long, q int, e boolean, s int"
+        [(*row, starts[row[0]]) for row in rows], "k long, o long, q int, e boolean, sh int, s int"
     )
-    got = {(r.k, r.o): (r.accepted, r.available_after) for r in admit_in_order(df, "k", "o", "q", "e", "s", chunk_width=width).collect()}
-    assert got == sequential_admission(rows, starts)
+    decided = admit_in_order(df, "k", "o", "q", "e", "s", chunk_width=width, shift="sh").collect()
+    assert len(decided) == len(rows)
+    assert {(r.k, r.o): (r.accepted, r.available_after) for r in decided} == sequential_with_shifts(rows, starts)
 
 
 def test_admission_example(spark):
@@ -86,39 +88,3 @@ def test_sample_offered_products(spark, root):
     assert {r.product_id for r in a} <= eligible and {r.product_id for r in a} != {r.product_id for r in c}
     everything = m.sample_offered_products(t.products, 10**6, seed=3).collect()
     assert {r.product_id for r in everything} == eligible
-
-
-def sequential_with_shifts(rows, starts):
-    """rows: (key, order, qty, eligible, shift); shifts apply to ineligible rows."""
-    avail = dict(starts)
-    out = {}
-    for key, order, qty, eligible, shift in sorted(rows, key=lambda r: (r[0], r[1])):
-        ok = None
-        if eligible:
-            ok = qty <= avail[key]
-            if ok:
-                avail[key] -= qty
-        else:
-            avail[key] += shift
-        out[(key, order)] = (ok, avail[key])
-    return out
-
-
-@settings(max_examples=15, deadline=None)
-@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=7))
-def test_chunked_admission_with_shifts_equals_sequential_fold(spark, seed, width):
-    rnd = random.Random(seed)
-    starts = {k: rnd.randint(-3, 20) for k in range(3)}
-    rows = []
-    for order in range(50):
-        key = rnd.choice([0, 0, 0, 1, 2])
-        eligible = rnd.random() > 0.35
-        rows.append((key, order, rnd.randint(1, 9), eligible, 0 if eligible else rnd.randint(-6, 6)))
-    df = spark.createDataFrame(
-        [(k, o, q, e, sh, starts[k]) for k, o, q, e, sh in rows], "k long, o long, q int, e boolean, sh int, s int"
-    )
-    got = {
-        (r.k, r.o): (r.accepted, r.available_after)
-        for r in admit_in_order(df, "k", "o", "q", "e", "s", chunk_width=width, shift="sh").collect()
-    }
-    assert got == sequential_with_shifts(rows, starts)
