@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.session import checkpoint_dir
 
 
-def chain_roots(edges: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 64) -> DataFrame:
+def chain_roots(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """(node, root, depth, in_cycle) for every node of ``edges`` (node unique, link nullable).
 
     A chain ends at the first node whose link is null or names no node.
@@ -37,7 +37,7 @@ def chain_roots(edges: DataFrame, node: str = "node", link: str = "link", max_ro
         .checkpoint()
     )
     resolved = state.filter(F.col("root").isNotNull()).count()
-    for _ in range(max_rounds):
+    while True:
         todo = state.filter(F.col("root").isNull())
         target = state.select(
             F.col("n").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"), F.col("root").alias("t_root")

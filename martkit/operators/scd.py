@@ -93,23 +93,25 @@ def scd2(
     history = dim.filter(~F.col("is_current"))
     current = dim.filter(F.col("is_current"))
     c = classify(current, stage, key, tracked)
-    kept = c.filter(F.col("status").isin("unchanged", "absent"))
-    changed = c.filter(F.col("status") == "changed")
-    new_versions = c.filter(F.col("status").isin("new", "changed"))
     dim_cols = [x for x in dim.columns if x != key]
 
-    def from_dim(frame: DataFrame, **override: Column) -> DataFrame:
-        return frame.select(key, *[override.get(x, F.col(f"d_{x}")).alias(x) for x in dim_cols])
+    def version(values: dict[str, Column]) -> Column:
+        return F.struct(*[values[x].cast(dim.schema[x].dataType).alias(x) for x in dim_cols])
 
-    expired = from_dim(changed, expiry_date=as_of, is_current=F.lit(False))
+    stored = {x: F.col(f"d_{x}") for x in dim_cols}
+    expired = version({**stored, "expiry_date": as_of, "is_current": F.lit(False)})
     fresh_values = {t: F.col(f"s_{t}") for t in tracked}
     fresh_values.update(effective_date=as_of, expiry_date=F.lit(None).cast("timestamp_ntz"), is_current=F.lit(True))
     if carry:
         fresh_values[carry[1]] = F.col(f"d_{carry[0]}")
-    fresh = new_versions.select(
-        key, *[fresh_values.get(x, F.lit(None)).cast(dim.schema[x].dataType).alias(x) for x in dim_cols]
+    fresh = version({x: fresh_values.get(x, F.lit(None)) for x in dim_cols})
+    # One joined row gives one or two versions, so the join runs once.
+    versions = (
+        F.when(F.col("status") == "changed", F.array(expired, fresh))
+        .when(F.col("status") == "new", F.array(fresh))
+        .otherwise(F.array(version(stored)))
     )
-    return history.unionByName(from_dim(kept)).unionByName(expired).unionByName(fresh)
+    return history.unionByName(c.select(key, F.inline(versions)))
 
 
 def scd3(current: DataFrame, stage: DataFrame, key: str, col: str, previous_col: str, insert_cols: Sequence[str]) -> DataFrame:

@@ -67,12 +67,23 @@ LEFT JOIN addresses a ON a.address_id = o.ship_to_address_id
 """
 
 
+def order_months(orders: DataFrame) -> DataFrame:
+    return orders.select(F.date_format("order_date", "yyyyMM").alias("order_month")).distinct()
+
+
+def write_fact_months(fact: DataFrame, months: DataFrame, path: str) -> DataFrame:
+    """Replace the fact's order months under ``path`` and return the rows of ``months`` as written."""
+    by_month = fact.withColumn("order_month", F.date_format("order_date", "yyyyMM"))
+    written = write_partitions(spread_for_partitioned_write(by_month, "order_month"), path, ["order_month"])
+    these = months.select(F.col("order_month").alias("_month"))
+    # Other months may be there from earlier runs.
+    return written.join(these, F.col("order_month").cast("string").eqNullSafe(F.col("_month")), "left_semi").select(*FACT_COLUMNS)
+
+
 def write_sales_star(fact: DataFrame, orders: DataFrame, target: str) -> DataFrame:
     """Write the date dimension and the fact partitioned by order month; reruns replace rewritten months."""
     write_date_dimension(date_dimension(orders), f"{target}/date_dimension")
-    by_month = fact.withColumn("order_month", F.date_format("order_date", "yyyyMM"))
-    write_partitions(spread_for_partitioned_write(by_month, "order_month"), f"{target}/sales_fact", ["order_month"])
-    return fact.select(*FACT_COLUMNS)
+    return write_fact_months(fact, order_months(orders), f"{target}/sales_fact")
 
 
 def late_arriving_orders(orders: DataFrame, days: int = 10) -> DataFrame:
@@ -103,7 +114,7 @@ def months_loaded_since(orders: DataFrame, since=None, window_days: int = 30) ->
         if since is not None
         else orders.select(F.max("loaded_at")).scalar() - F.expr(f"INTERVAL {int(window_days)} DAYS")
     )
-    return orders.filter(F.col("loaded_at") >= cut).select(F.date_format("order_date", "yyyyMM").alias("order_month")).distinct()
+    return order_months(orders.filter(F.col("loaded_at") >= cut))
 
 
 def sales_star_refresh(lines: DataFrame, orders: DataFrame, dim: DataFrame, addresses: DataFrame, since=None) -> DataFrame:
@@ -144,10 +155,7 @@ def run_late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
 def run_sales_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     refreshed = sales_star_refresh(t.order_lines, t.order_headers, t.customer_dim, t.addresses)
-    write_partitions(
-        spread_for_partitioned_write(refreshed, "order_month"), output_dir(spark) + "/sales_star/sales_fact", ["order_month"]
-    )
-    return refreshed.select(*FACT_COLUMNS)
+    return write_fact_months(refreshed, months_loaded_since(t.order_headers), output_dir(spark) + "/sales_star/sales_fact")
 
 
 def run_sales_star_build(spark: SparkSession, root: str) -> DataFrame:
