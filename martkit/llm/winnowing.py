@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martkit.llm.common import text_function
 
 BASE = 0x9E3779B97F4A7C15
-PIECE = 1 << 20  # characters hashed at once
+PIECE = 1 << 17  # characters hashed at once
 
 
 def rolling_hashes(codes: np.ndarray, k: int) -> np.ndarray:
