@@ -81,7 +81,7 @@ def train(
     changes: list[tuple[int, int]],
     size: int,
     fairness: float = 5.0,
-    decay: float = 1.0,
+    decay: float = 0.03,
     steps: int = 400,
 ) -> tuple[np.ndarray, float]:
     """Weights per word and offset of a logistic model.
@@ -89,7 +89,8 @@ def train(
     ``features`` are the numbers of the words present in each example,
     ``changes`` the (removed, added) words of the rewritten sentences.
     Minimises the log loss plus ``fairness`` times the mean squared change in
-    score, plus ``decay`` times the squared weights per example.
+    score, plus ``decay`` times the squared weights per example. A strong
+    decay would keep words that few examples hold too weak to tell.
     """
     n = max(len(labels), 1)
     y = np.array(labels, np.float64)

@@ -95,6 +95,14 @@ def test_swapped_identity_terms_hardly_change_the_score():
     assert fair_women < plain_women and fair_women < 0.3 < insult
 
 
+def test_a_rare_insult_is_enough():
+    # Made-up examples: one insult is frequent, the other stands in three texts only.
+    features, labels = [[0]] * 60 + [[1]] * 3 + [[2]] * 400, [1] * 63 + [0] * 400
+    weights, offset = toxicity.train(features, labels, [], 3)
+    scores = 1 / (1 + np.exp(-offset - weights))
+    assert scores[0] > 0.9 and scores[1] > 0.8 and scores[2] < 0.1
+
+
 def test_swaps_stay_in_their_sentence_and_kind():
     pairs = toxicity.swaps("Gay men came. Nobody else!", (("men", "women"), ("gay", "straight")))
     assert sorted(pairs) == [("gay", "people"), ("gay", "straight"), ("men", "people"), ("men", "women")]
