@@ -78,8 +78,12 @@ def winnow(text: str, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes)[first].view(np.int64), places.astype(np.int32)
 
 
-def fingerprint(text: str | Column = "text", k: int = 32, window: int = 64) -> Column:
-    """Struct of ``hashes`` (array of long) and ``positions`` (array of int) for a text column; null is empty text."""
+def fingerprint(text: str | Column = "text", k: int = 12, window: int = 16) -> Column:
+    """Struct of ``hashes`` (array of long) and ``positions`` (array of int) for a text column; null is empty text.
+
+    By default every shared passage of 27 characters is found, so short texts
+    can be compared too.
+    """
 
     def compute(texts: list[str]) -> dict[str, list]:
         found = [winnow(t, k, window) for t in texts]

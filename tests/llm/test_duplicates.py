@@ -103,6 +103,20 @@ def test_shared_passages_share_a_hash():
         assert one & other
 
 
+def test_edited_texts_of_every_length_stay_alike(make_docs):
+    pick = random.Random(5)
+    text = lambda n: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    lengths = [n for n in (42, 60, 95, 200, 2_000) for _ in range(20)]
+    texts = [text(n) for n in lengths]
+    edited = [t[: len(t) - len(t) // 3] + text(len(t) // 3) for t in texts]
+    own, changed = (winnowing.fingerprint(F.col(c)) for c in ("text", "edited"))
+    pairs = make_docs(texts).sparkSession.createDataFrame(list(zip(lengths, texts, edited, strict=True)), "n int, text string, edited string")
+    rows = pairs.select("n", winnowing.likeness(own, changed).alias("near")).collect()
+    for n in set(lengths):  # two thirds of each text are unchanged: at least 27 characters
+        near = [r.near for r in rows if r.n == n]
+        assert min(near) > 0 and sum(near) / len(near) > 0.4
+
+
 def test_likeness_of_odd_texts(make_docs):
     docs = make_docs([None, "", "short", "x" * 3_000])
     own = winnowing.fingerprint("text")
