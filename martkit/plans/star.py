@@ -10,6 +10,8 @@ the largest table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from martkit.plans.calendars import date_dimension, write_date_dimension
 from martkit.session import output_dir
 from martkit.sources.sinks import spread_for_partitioned_write, write_partitions
 from martkit.sources.tables import Tables
+from martkit.streaming.deltas import read_if_written
 
 FACT_COLUMNS = [
     "line_id", "order_id", "sk_date", "customer_id", "customer_version", "product_id", "order_qty", "line_total", "ship_country",
@@ -152,13 +155,52 @@ def run_late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
     return late_arriving_orders(Tables(spark, root).order_headers)
 
 
+def loaded_until(spark: SparkSession, target: str):
+    """Largest loaded_at that the last finished build or refresh of the star under ``target`` covered; None before the first."""
+    loads = read_if_written(spark, f"{target}/loads", "loaded_until timestamp_ntz, finished_at timestamp")
+    return None if loads is None else loads.select(F.max_by("loaded_until", "finished_at")).first()[0]
+
+
+def record_load(spark: SparkSession, target: str, until) -> None:
+    """Note with the star that all orders loaded up to ``until`` are in it."""
+    load = spark.createDataFrame([(until,)], "loaded_until timestamp_ntz").withColumn("finished_at", F.current_timestamp())
+    load.coalesce(1).write.mode("append").parquet(f"{target}/loads")
+
+
+def refresh_sales_star(
+    lines: DataFrame, orders: DataFrame, dim: DataFrame, addresses: DataFrame, target: str, window_days: int = 30
+) -> DataFrame:
+    """Bring the star's fact under ``target`` up to date and return the rows of the months that recent loads touch.
+
+    Rewrites every month with orders loaded since the last finished build or
+    refresh, and at least those of the last ``window_days`` of loads. Without
+    an earlier one all months are written. The returned rows are those of the
+    last ``window_days``, however much had to be caught up.
+    """
+    spark = orders.sparkSession
+    newest = orders.select(F.max("loaded_at")).first()[0]
+    before = loaded_until(spark, target)
+    recent = months_loaded_since(orders, window_days=window_days)
+    if before is None:
+        fact = sales_fact(lines, orders, dim, addresses)
+    else:
+        since = min(before, newest - timedelta(days=window_days)) if newest else before
+        fact = sales_star_refresh(lines, orders, dim, addresses, since)
+    written = write_fact_months(fact, recent, f"{target}/sales_fact")
+    record_load(spark, target, newest)
+    return written
+
+
 def run_sales_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    refreshed = sales_star_refresh(t.order_lines, t.order_headers, t.customer_dim, t.addresses)
-    return write_fact_months(refreshed, months_loaded_since(t.order_headers), output_dir(spark) + "/sales_star/sales_fact")
+    return refresh_sales_star(t.order_lines, t.order_headers, t.customer_dim, t.addresses, output_dir(spark) + "/sales_star")
 
 
 def run_sales_star_build(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
+    target = output_dir(spark) + "/sales_star"
+    newest = t.order_headers.select(F.max("loaded_at")).first()[0]
     fact = sales_fact(t.order_lines, t.order_headers, t.customer_dim, t.addresses)
-    return write_sales_star(fact, t.order_headers, output_dir(spark) + "/sales_star")
+    written = write_sales_star(fact, t.order_headers, target)
+    record_load(spark, target, newest)
+    return written

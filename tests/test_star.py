@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from martkit.plans import star
@@ -57,3 +59,19 @@ def test_late_arriving_orders_matches_sql(spark, request, which):
 def test_sales_star_refresh_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(star.run_sales_star_refresh(spark, folder), duck(folder), star.SALES_STAR_REFRESH_SQL)
+
+
+def test_refresh_catches_up_after_a_long_pause(spark, root, scratch):
+    from pyspark.sql import functions as F
+
+    from martkit.sources.tables import Tables
+
+    t = Tables(spark, root)
+    newest = t.order_headers.select(F.max("loaded_at")).first()[0]
+    early = t.order_headers.filter(F.col("loaded_at") < F.lit(str(newest - timedelta(days=200))).cast("timestamp_ntz"))
+    target = f"{scratch}/star_pause"
+    for orders in (early, t.order_headers):
+        star.refresh_sales_star(t.order_lines, orders, t.customer_dim, t.addresses, target)
+        fact = star.sales_fact(t.order_lines, orders, t.customer_dim, t.addresses)
+        assert spark.read.parquet(f"{target}/sales_fact").count() == fact.count()
+    assert star.loaded_until(spark, target) == newest
