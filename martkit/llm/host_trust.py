@@ -54,12 +54,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", target).filter("source != '' and target != '' and source != target").distinct()
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(kind, host, score): personalised PageRank of each kind of seed over its own edges.
 
     ``edges`` has kind, source and target; ``seeds`` kind and host. Each
-    kind's seeds share a score of one. Repeats until the scores' total change
-    is below ``tolerance``; a host without edges out passes nothing on.
+    kind's seeds share a score of one, so single scores shrink as seeds are
+    added. Repeats until no new host is reached and no score changes by more
+    than ``tolerance`` of itself; a host without edges out passes nothing on.
     """
     totals = seeds.groupBy("kind").agg(F.count("*").alias("n"))
     start = seeds.join(totals, "kind").select("kind", "host", ((1 - damping) / F.col("n")).alias("base"))
@@ -71,9 +72,10 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         parts = given.select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
         new = stored(parts.unionByName(start.withColumnRenamed("base", "score")).groupBy("kind", "host").agg(F.sum("score").alias("score")))
         old = scores.withColumnRenamed("score", "old")
-        moved = new.join(old, ["kind", "host"], "left").agg(F.sum(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()[0]
+        changed = F.col("old").isNull() | (F.abs(F.col("score") - F.col("old")) > tolerance * F.col("score"))
+        moving = not new.join(old, ["kind", "host"], "left").filter(changed).isEmpty()
         scores = new
-        if (moved or 0) < tolerance:
+        if not moving:
             break
     return scores
 

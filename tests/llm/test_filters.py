@@ -162,6 +162,14 @@ def test_personalised_ranks_by_brute_force(spark):
     assert got == pytest.approx(slow_rank(edges, {"a", "d"}), abs=1e-4)
 
 
+def test_ranks_reach_far_hosts_however_many_seeds_there_are(spark):
+    edges = [("distrust", f"h{i}", f"h{i + 1}") for i in range(4)]
+    seeds = [("distrust", "h0")] + [("distrust", f"unlinked{i}") for i in range(5_000)]
+    table, start = spark.createDataFrame(edges, "kind string, source string, target string"), spark.createDataFrame(seeds, "kind string, host string")
+    got = {r.host: r.score for r in host_trust.propagate(table, start).filter("host like 'h%'").collect()}
+    assert got == pytest.approx({f"h{i}": 0.15 / 5_001 * 0.85**i for i in range(5)}, rel=1e-3, abs=0)
+
+
 def test_links_are_found():
     html = "<a HREF='https://A.b/x'> <img src=//c.d:80> <a href=\"/own\"> http://text.only"
     assert re.findall(host_trust.LINK, html) == ["A.b", "c.d:80"]
