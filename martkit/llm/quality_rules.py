@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import labelled_sample, read_documents, text_function
+from martkit.llm.common import read_documents, stored, text_function
 
 BUCKETS = 1 << 16
 SYMBOLS = "#*$%&|<>"
@@ -132,15 +132,19 @@ def base_failed(counts: Column) -> Column:
     return (words < 50) | (100 * counts["n_repeat_words"] > 50 * words)
 
 
-def trusted_likeness(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000, text: str = "text") -> Column:
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All rows of ``docs`` that ``labels`` (doc_id, quality) call good."""
+    good = labels.filter("quality = 1").select("doc_id").dropna().distinct()
+    return docs.join(stored(good), "doc_id", "left_semi")
+
+
+def trusted_likeness(docs: DataFrame, labels: DataFrame, text: str = "text") -> Column:
     """Likeness of each text to documents labelled as good, compared with all of ``docs``.
 
-    ``labels`` has doc_id and quality. At most ``max_trusted`` labelled
-    documents form the trusted text; the corpus is counted whole. Without
-    trusted documents every likeness is 0.
+    ``labels`` has doc_id and quality. The trusted text and the corpus are
+    both counted whole. Without trusted documents every likeness is 0.
     """
-    good = labelled_sample(labels.filter("quality = 1").select("doc_id"), max_trusted)
-    trusted = ngram_counts(docs.join(good, "doc_id", "left_semi"), text)
+    trusted = ngram_counts(trusted_documents(docs, labels), text)
     ratio = log_ratio(trusted, ngram_counts(docs, text)) if trusted.any() else np.zeros(BUCKETS, np.float32)
     return likeness(docs.sparkSession, ratio, text)
 

@@ -50,6 +50,12 @@ def test_rules_keep_prose_and_reject_junk(spark, make_docs):
     assert none.filter(quality_rules.trusted_likeness(none, labels) >= -0.5).collect() == []
 
 
+def test_every_good_document_is_trusted(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'good text' AS text")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality_rules.ngram_counts(quality_rules.trusted_documents(docs, labels)).sum() == 3 * 60_000
+
+
 def test_classifier_learns_and_covers_whole_texts(spark, make_docs):
     texts = [prose() if i % 2 else junk() for i in range(200)]
     docs = make_docs([*texts, None, "", prose(30_000)])
