@@ -87,7 +87,7 @@ def _number(header: Column) -> Column:
 def candidates(spark: SparkSession, path: str) -> DataFrame:
     """Every piece of the archives between two magics, with its position and where its successor must begin.
 
-    Payloads stay behind: a piece is described by its header, sizes and digests.
+    Payloads stay behind: a piece is described by the fields of its header, sizes and digests.
     """
     size = F.octet_length("bytes")
     head = F.substring_index("value", END, 1)
@@ -117,7 +117,13 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
         "row",
         (size + len(MAGIC)).alias("size"),
         (block_at + F.col("declared") + len(END) + len(MAGIC)).alias("to_next"),
-        F.when(F.length("header") < 65_536, F.col("header")).alias("header"),
+        F.octet_length("header").alias("header_bytes"),
+        is_http.alias("is_http"),
+        _header("WARC-Type").alias("record_type"),
+        _header("WARC-Record-ID").alias("record_id"),
+        _header("WARC-Target-URI").alias("target_uri"),
+        _header("WARC-Refers-To").alias("refers_to"),
+        _header("WARC-Payload-Digest").alias("stated_digest"),
         F.sha2("bytes", 256).alias("piece_digest"),
         F.when(whole, F.sha2(payload, 256)).alias("digest"),
         F.when(whole, F.octet_length(payload)).cast("long").alias("payload_bytes"),
@@ -184,10 +190,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         mended = (
             broken.join(texts, "piece_digest").groupBy("file", "record").agg(F.collect_list(F.struct("at", "bytes")).alias("parts"))
             .select("file", "record", F.unhex(joined).alias("bytes"))
-            .join(records.select("file", "record", "header", "to_next"), ["file", "record"])
+            .join(records.select("file", "record", "header_bytes", "is_http", "to_next"), ["file", "record"])
             .filter(F.octet_length("bytes") + len(MAGIC) == F.col("to_next"))
-            .withColumn("block", F.expr(f"substring(bytes, octet_length(header) + {len(END) + 1}, octet_length(bytes) - octet_length(header) - {2 * len(END)})"))
-            .withColumn("skip", F.when(_header("Content-Type").startswith("application/http"), F.octet_length(F.substring_index(F.col("block").cast("string"), END, 1)) + len(END)).otherwise(0))
+            .withColumn("block", F.expr(f"substring(bytes, header_bytes + {len(END) + 1}, octet_length(bytes) - header_bytes - {2 * len(END)})"))
+            .withColumn("skip", F.when(F.col("is_http"), F.octet_length(F.substring_index(F.col("block").cast("string"), END, 1)) + len(END)).otherwise(0))
             .withColumn("payload", F.expr("substring(block, skip + 1, octet_length(block))"))
             .select("file", "record", F.sha2("payload", 256).alias("whole_digest"), F.octet_length("payload").cast("long").alias("whole_bytes"))
         )
@@ -196,15 +202,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("digest", F.coalesce("digest", "whole_digest"))
             .withColumn("payload_bytes", F.coalesce("payload_bytes", "whole_bytes"))
         )
-    revisit = _header("WARC-Type") == "revisit"
+    revisit = F.col("record_type") == "revisit"
     return records.select(
         "file",
         "at",
-        _header("WARC-Type").alias("record_type"),
-        _header("WARC-Record-ID").alias("record_id"),
-        _header("WARC-Target-URI").alias("target_uri"),
-        _header("WARC-Refers-To").alias("refers_to"),
-        F.when(revisit, F.regexp_replace(_header("WARC-Payload-Digest"), "^sha256:", "")).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "target_uri",
+        "refers_to",
+        F.when(revisit, F.regexp_replace("stated_digest", "^sha256:", "")).otherwise(F.col("digest")).alias("payload_digest"),
         F.when(revisit, F.col("full_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
     )
 

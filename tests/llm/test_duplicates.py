@@ -149,6 +149,19 @@ def test_archive_rejects_records_inside_payloads(spark, scratch):
         assert (row.record_type, row.refers_to) == (("revisit", f"<urn:page:{first}>") if first else ("response", None))
 
 
+def test_long_urls_keep_their_header_fields(spark, scratch):
+    url = "http://a/" + "x" * 70_000
+    pages = [(1, url, "y" * 150), (2, url, "y" * 150), (3, url, "WARC/1.1\r\n" * 20)]
+    path = os.path.join(scratch, "long-urls")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    rows = {r.record_id: r for r in warc.read_records(spark, path).collect()}
+    assert {i: (r.record_type, r.refers_to, r.target_uri == url, r.payload_bytes) for i, r in rows.items()} == {
+        "<urn:page:1>": ("response", None, True, 150),
+        "<urn:page:2>": ("revisit", "<urn:page:1>", True, 150),
+        "<urn:page:3>": ("response", None, True, 200),
+    }
+
+
 def test_archive_of_no_pages(spark, scratch):
     path = os.path.join(scratch, "empty-archive")
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
