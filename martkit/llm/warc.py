@@ -44,8 +44,8 @@ def write_archive(
     # its size: a small one is sent to the pages, a large one joined by shuffle.
     shared = rows.filter(F.octet_length("payload") >= MIN_SHARED).select("page", "digest")
     firsts = shared.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    revisits = shared.join(firsts, "digest").filter("page != first").select("page", F.col("first").cast("string").alias("first"))
-    rows = rows.join(stored(revisits.distinct()), "page", "left")
+    revisits = shared.join(firsts, "digest").filter("page != first").select("page", "digest", F.col("first").cast("string").alias("first"))
+    rows = rows.join(stored(revisits.distinct()), ["page", "digest"], "left")
 
     is_revisit = F.col("first").isNotNull()
     http = F.concat(

@@ -162,6 +162,15 @@ def test_long_urls_keep_their_header_fields(spark, scratch):
     }
 
 
+def test_each_payload_of_a_repeated_id_is_kept(spark, scratch):
+    pages = [(1, "a" * 150), (2, "b" * 150), (3, "a" * 150), (3, "b" * 150), (3, "c" * 150)]
+    path = os.path.join(scratch, "repeated-ids")
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("u")), path)
+    got = sorted((r.record_id, r.payload_digest, r.refers_to or "") for r in warc.read_records(spark, path).collect())
+    first = {"a": "<urn:page:1>", "b": "<urn:page:2>"}
+    assert got == sorted((f"<urn:page:{i}>", hashlib.sha256(t.encode()).hexdigest(), first.get(t[0], "") if i == 3 else "") for i, t in pages)
+
+
 def test_archive_of_no_pages(spark, scratch):
     path = os.path.join(scratch, "empty-archive")
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
