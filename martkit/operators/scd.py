@@ -4,8 +4,7 @@ A stage is first reduced to one row per key (latest extract wins; keys with
 conflicting rows at that time are set aside). Each key is then classified
 once against the dimension's current rows (new, changed, unchanged, absent)
 with one shuffle on the key, and every dimension type is a projection and
-union of that classification. Expired history rows never take part in the
-join: they pass through untouched.
+union of that classification. Expired history rows take no part in a load.
 
 Comparisons are exact and null-safe: a null against a value is a change.
 """
@@ -14,30 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prepare_stage(stage: DataFrame, key: str, order: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) stage rows.
+def judge_stage(stage: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """Each key's latest stage rows with a ``verdict``: accepted, null_key or conflicting_key.
 
-    Rows with a null key are quarantined, exact repeats count once, and per
-    key the rows at the latest ``order`` value win; a key with several
-    different rows at that time is quarantined. Accepted rows hold ``key``
-    and ``columns``; quarantined rows also carry ``reason``. Both steps are
-    aggregations, so a key with very many extracts is combined map-side.
+    Exact repeats count once, and per key the rows at the latest ``order``
+    value win; several different rows at that time conflict. All rows with a
+    null key are kept, to be set aside, and rows with a null ``order`` are not.
+
+    The stage is read once and shuffled once. Each task passes on only the
+    latest rows it has of a key, so a key with very many extracts is no burden.
     """
+    part = [key, "_spread"]  # rows without key aren't one group
     cols = [key, *columns, order]
-    nulls = stage.filter(F.col(key).isNull()).select(*cols).withColumn("reason", F.lit("null_key"))
-    rows = stage.filter(F.col(key).isNotNull()).select(*cols).distinct()
-    latest = rows.groupBy(key).agg(F.max(order).alias(order))
-    at_latest = rows.join(latest, [key, order], "left_semi")
-    counted = at_latest.groupBy(key).agg(F.count("*").alias("_n"))
-    accepted = at_latest.join(counted.filter(F.col("_n") == 1).select(key), key, "left_semi").select(key, *columns)
-    conflicting = at_latest.join(counted.filter(F.col("_n") > 1).select(key), key, "left_semi").withColumn(
-        "reason", F.lit("conflicting_key")
-    )
-    return accepted, nulls.unionByName(conflicting)
+    rows = stage.select(*cols, F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*cols), F.lit(1024))).alias("_spread"))
+    rows = rows.filter(F.col(key).isNull() | F.col(order).isNotNull())
+    newest_first = Window.partitionBy(*part).orderBy(F.desc(F.when(F.col(key).isNotNull(), F.col(order))))
+    latest = rows.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank").distinct()
+    alone = F.count("*").over(Window.partitionBy(*part)) == 1
+    verdict = F.when(F.col(key).isNull(), "null_key").when(alone, "accepted").otherwise("conflicting_key")
+    return latest.withColumn("verdict", verdict).drop("_spread")
 
 
 def differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
@@ -81,22 +79,22 @@ def scd1(current: DataFrame, stage: DataFrame, key: str, tracked: Sequence[str])
 
 
 def scd2(
-    dim: DataFrame, stage: DataFrame, key: str, tracked: Sequence[str], as_of: Column,
+    current: DataFrame, stage: DataFrame, key: str, tracked: Sequence[str], as_of: Column,
     carry: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Versioned load: expire changed current rows at ``as_of`` and add new current versions.
 
-    ``dim`` holds effective_date, expiry_date and is_current. With
+    ``current`` holds the dimension's current rows with effective_date,
+    expiry_date and is_current. The result has the rows that are current now
+    and those that have just expired; older history isn't needed. With
     ``carry=(col, previous_col)`` each new version stores the expired row's
     ``col`` in ``previous_col`` (type 6); new keys get null there.
     """
-    history = dim.filter(~F.col("is_current"))
-    current = dim.filter(F.col("is_current"))
     c = classify(current, stage, key, tracked)
-    dim_cols = [x for x in dim.columns if x != key]
+    dim_cols = [x for x in current.columns if x != key]
 
     def version(values: dict[str, Column]) -> Column:
-        return F.struct(*[values[x].cast(dim.schema[x].dataType).alias(x) for x in dim_cols])
+        return F.struct(*[values[x].cast(current.schema[x].dataType).alias(x) for x in dim_cols])
 
     stored = {x: F.col(f"d_{x}") for x in dim_cols}
     expired = version({**stored, "expiry_date": as_of, "is_current": F.lit(False)})
@@ -111,7 +109,7 @@ def scd2(
         .when(F.col("status") == "new", F.array(fresh))
         .otherwise(F.array(version(stored)))
     )
-    return history.unionByName(c.select(key, F.inline(versions)))
+    return c.select(key, F.inline(versions))
 
 
 def scd3(current: DataFrame, stage: DataFrame, key: str, col: str, previous_col: str, insert_cols: Sequence[str]) -> DataFrame:

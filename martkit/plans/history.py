@@ -1,8 +1,8 @@
 """Customer dimension loads (types 0, 1, 2, 3, 4 and 6) and salesperson territory history.
 
-Every load validates the stage first (null or conflicting keys are written
-to a quarantine folder), derives all its outputs from the same inputs and
-``as_of``, and writes the new snapshot to a new folder, never over its input.
+Every load judges the stage first (rows with null or conflicting keys are
+stored apart), derives all its outputs from the same inputs and ``as_of``, and
+writes new files, never over its input.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over views named
 after the tables; the tests compare the two.
@@ -11,6 +11,8 @@ after the tables; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 from martkit.operators import scd
 from martkit.operators.sequence import previous_in_order
 from martkit.session import fresh_path, output_dir
+from martkit.sources.schemas import struct
 from martkit.sources.sinks import write_partitions, write_snapshot
 from martkit.sources.tables import Tables
+from martkit.sources.versions import data_files, open_version, save_version, write_files
 
 KEY = "customer_id"
 TRACKED = ["name", "address", "phone_number"]
@@ -31,9 +35,15 @@ def _ts(value: str | dt.datetime) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def stage_rows(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) customer stage rows; one accepted row per key."""
-    return scd.prepare_stage(stage, KEY, "extracted_at", TRACKED)
+def judged_stage(stage: DataFrame) -> DataFrame:
+    """Customer stage rows with a verdict; see ``scd.judge_stage``."""
+    return scd.judge_stage(stage, KEY, "extracted_at", TRACKED)
+
+
+def accepted_rows(stage: DataFrame) -> DataFrame:
+    """One stage row per customer. ``stage`` may have been judged before."""
+    judged = stage if "verdict" in stage.columns else judged_stage(stage)
+    return judged.filter("verdict = 'accepted'").select(KEY, *TRACKED)
 
 
 def current_rows(dim: DataFrame, columns: list[str]) -> DataFrame:
@@ -41,33 +51,36 @@ def current_rows(dim: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def customer_dim_scd0(dim: DataFrame, stage: DataFrame) -> DataFrame:
-    accepted, _ = stage_rows(stage)
-    return scd.scd0(current_rows(dim, TRACKED), accepted, KEY)
+    return scd.scd0(current_rows(dim, TRACKED), accepted_rows(stage), KEY)
 
 
 def customer_dim_scd1(dim: DataFrame, stage: DataFrame) -> DataFrame:
-    accepted, _ = stage_rows(stage)
-    return scd.scd1(current_rows(dim, TRACKED), accepted, KEY, TRACKED)
+    return scd.scd1(current_rows(dim, TRACKED), accepted_rows(stage), KEY, TRACKED)
 
 
 SCD2_COLUMNS = [KEY, *TRACKED, "effective_date", "expiry_date", "is_current"]
 SCD6_COLUMNS = [KEY, *TRACKED, "previous_address", "effective_date", "expiry_date", "is_current"]
+CARRY = ("address", "previous_address")
+
+
+def loaded_versions(dim: DataFrame, stage: DataFrame, as_of: str | dt.datetime, type6: bool) -> DataFrame:
+    """The rows that a type 2 or 6 load writes: current ones and those it expires."""
+    columns = SCD6_COLUMNS if type6 else SCD2_COLUMNS
+    current = current_rows(dim, columns[1:])
+    return scd.scd2(current, accepted_rows(stage), KEY, TRACKED, _ts(as_of), CARRY if type6 else None).select(*columns)
 
 
 def customer_dim_scd2(dim: DataFrame, stage: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    accepted, _ = stage_rows(stage)
-    return scd.scd2(dim.select(*SCD2_COLUMNS), accepted, KEY, TRACKED, _ts(as_of)).select(*SCD2_COLUMNS)
+    return dim.filter("NOT is_current").select(*SCD2_COLUMNS).unionByName(loaded_versions(dim, stage, as_of, False))
 
 
 def customer_dim_scd3(dim: DataFrame, stage: DataFrame) -> DataFrame:
-    accepted, _ = stage_rows(stage)
     current = current_rows(dim, [*TRACKED, "previous_address"])
-    return scd.scd3(current, accepted, KEY, "address", "previous_address", ["name"])
+    return scd.scd3(current, accepted_rows(stage), KEY, "address", "previous_address", ["name"])
 
 
 def customer_dim_scd4(dim: DataFrame, stage: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    accepted, _ = stage_rows(stage)
-    return scd.scd4(current_rows(dim, TRACKED), accepted, KEY, TRACKED, _ts(as_of))
+    return scd.scd4(current_rows(dim, TRACKED), accepted_rows(stage), KEY, TRACKED, _ts(as_of))
 
 
 def scd4_targets(new_dim: DataFrame, history: DataFrame) -> DataFrame:
@@ -78,10 +91,7 @@ def scd4_targets(new_dim: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def customer_dim_scd6(dim: DataFrame, stage: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    accepted, _ = stage_rows(stage)
-    return scd.scd2(
-        dim.select(*SCD6_COLUMNS), accepted, KEY, TRACKED, _ts(as_of), carry=("address", "previous_address")
-    ).select(*SCD6_COLUMNS)
+    return dim.filter("NOT is_current").select(*SCD6_COLUMNS).unionByName(loaded_versions(dim, stage, as_of, True))
 
 
 _STAGE_SQL = """
@@ -202,38 +212,32 @@ FROM st LEFT JOIN last USING (salesperson_id)
 # --- runners: validate, write new snapshots, return them -------------------------
 
 
-def _write_load(spark: SparkSession, name: str, snapshot: DataFrame, stage: DataFrame) -> DataFrame:
-    base = fresh_path(output_dir(spark), name)
-    _, quarantined = stage_rows(stage)
-    quarantined.write.mode("overwrite").parquet(base + "/quarantine")
-    return write_snapshot(snapshot, base + "/dim")
+def write_judged_stage(stage: DataFrame, path: str) -> DataFrame:
+    """Judge the stage once and store it by verdict: what the load takes, and what it sets aside."""
+    return write_snapshot(judged_stage(stage), path, ["verdict"])
 
 
-def run_customer_dim_scd0(spark: SparkSession, root: str) -> DataFrame:
+def _write_load(spark: SparkSession, root: str, name: str, load: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     t = Tables(spark, root)
-    return _write_load(spark, "customer_dim_scd0", customer_dim_scd0(t.customer_dim, t.customer_stage), t.customer_stage)
+    base = fresh_path(output_dir(spark), name)
+    stage = write_judged_stage(t.customer_stage, base + "/stage")
+    return write_snapshot(load(t.customer_dim, stage), base + "/dim")
 
 
-def run_customer_dim_scd1(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return _write_load(spark, "customer_dim_scd1", customer_dim_scd1(t.customer_dim, t.customer_stage), t.customer_stage)
+def run_customer_dim_scd0(spark: SparkSession, root: str) -> DataFrame:
+    return _write_load(spark, root, "customer_dim_scd0", customer_dim_scd0)
 
 
-def run_customer_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return _write_load(spark, "customer_dim_scd2", customer_dim_scd2(t.customer_dim, t.customer_stage), t.customer_stage)
+def run_customer_dim_scd1(spark: SparkSession, root: str) -> DataFrame:
+    return _write_load(spark, root, "customer_dim_scd1", customer_dim_scd1)
 
 
 def run_customer_dim_scd3(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return _write_load(spark, "customer_dim_scd3", customer_dim_scd3(t.customer_dim, t.customer_stage), t.customer_stage)
+    return _write_load(spark, root, "customer_dim_scd3", customer_dim_scd3)
 
 
 def run_customer_dim_scd4(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    new_dim, history = customer_dim_scd4(t.customer_dim, t.customer_stage)
-    both = scd4_targets(new_dim, history)
-    written = _write_load(spark, "customer_dim_scd4", both, t.customer_stage)
+    written = _write_load(spark, root, "customer_dim_scd4", lambda dim, stage: scd4_targets(*customer_dim_scd4(dim, stage)))
     # One partition per load time: repeating a load replaces its rows instead of adding them again.
     load = F.date_format("snapshot_date", "yyyyMMddHHmmss").alias("load")
     write_partitions(
@@ -243,9 +247,51 @@ def run_customer_dim_scd4(spark: SparkSession, root: str) -> DataFrame:
     return written
 
 
-def run_customer_dim_scd6(spark: SparkSession, root: str) -> DataFrame:
+class VersionedDimension(NamedTuple):
+    """A type 2 or 6 dimension whose current and expired rows lie in files of their own.
+
+    A load reads and writes current rows and adds the rows it expires. Files
+    of earlier history are listed again as they are, however long it is.
+    """
+
+    current: DataFrame
+    expired: DataFrame
+
+    @classmethod
+    def of_table(cls, dim: DataFrame) -> VersionedDimension:
+        """A dimension stored in one piece: both kinds of rows are read from all of its files."""
+        return cls(dim, dim)
+
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str) -> VersionedDimension:
+        return cls(*(open_version(spark, struct("customer_dim"), f"{path}/{part}") for part in ("current", "expired")))
+
+    def rows(self) -> DataFrame:
+        return self.expired.filter("NOT is_current").unionByName(self.current.filter("is_current"))
+
+    def load(self, stage: DataFrame, path: str, as_of: str | dt.datetime = DEFAULT_AS_OF, type6: bool = False) -> VersionedDimension:
+        """Load ``stage`` and store the new version at ``path``."""
+        spark, schema = stage.sparkSession, self.current.schema
+        part = F.when(F.col("is_current"), "current").otherwise("expired").alias("part")
+        files = write_files(loaded_versions(self.current, stage, as_of, type6).select("*", part), f"{path}/data", ["part"])
+        new = {name: [f for f in files if f"/part={name}/" in f] for name in ("current", "expired")}
+        expired = save_version(spark, schema, data_files(self.expired) + new["expired"], f"{path}/expired")
+        return VersionedDimension(save_version(spark, schema, new["current"], f"{path}/current"), expired)
+
+
+def _write_versions(spark: SparkSession, root: str, name: str, type6: bool) -> DataFrame:
     t = Tables(spark, root)
-    return _write_load(spark, "customer_dim_scd6", customer_dim_scd6(t.customer_dim, t.customer_stage), t.customer_stage)
+    base = fresh_path(output_dir(spark), name)
+    stage = write_judged_stage(t.customer_stage, base + "/stage")
+    return VersionedDimension.of_table(t.customer_dim).load(stage, base + "/dim", type6=type6).rows()
+
+
+def run_customer_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return _write_versions(spark, root, "customer_dim_scd2", False).select(*SCD2_COLUMNS)
+
+
+def run_customer_dim_scd6(spark: SparkSession, root: str) -> DataFrame:
+    return _write_versions(spark, root, "customer_dim_scd6", True).select(*SCD6_COLUMNS)
 
 
 def run_territory_assignment_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -19,9 +19,8 @@ from martkit.functions.dates import yyyymmdd
 from martkit.operators.rows import unique_lines_by_order
 from martkit.plans.calendars import date_dimension, write_date_dimension
 from martkit.session import output_dir
-from martkit.sources.sinks import spread_for_partitioned_write, write_partitions
+from martkit.sources.sinks import read_if_written, spread_for_partitioned_write, write_partitions
 from martkit.sources.tables import Tables
-from martkit.streaming.deltas import read_if_written
 
 FACT_COLUMNS = [
     "line_id", "order_id", "sk_date", "customer_id", "customer_version", "product_id", "order_qty", "line_total", "ship_country",

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from martkit.plans.history import KEY, SCD2_COLUMNS, customer_dim_from_extracts
 from martkit.session import checkpoint_dir, fresh_path, output_dir
 from martkit.sources.schemas import SCHEMAS
-from martkit.sources.sinks import write_snapshot
+from martkit.sources.sinks import read_if_written, write_snapshot
 from martkit.sources.tables import Tables, read_stream
-from martkit.streaming.deltas import bucket_of, latest_per_key, read_if_written, read_log, write_batch
+from martkit.streaming.deltas import bucket_of, latest_per_key, read_log, write_batch
 
 
 def merge_extracts(spark: SparkSession, dim: DataFrame, target: str):

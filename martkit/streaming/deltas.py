@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.sources.sinks import read_if_written
+
 LOG_BUCKETS = 64
 
 
@@ -22,16 +23,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None if no batch has written it yet. Every other read error is raised."""
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def read_log(spark: SparkSession, path: str, schema: str, buckets: list[int], upto: int) -> DataFrame:
     """Logged rows of the given buckets from batches up to ``upto``; partition filters prune the rest."""
     logged = read_if_written(spark, path, schema + ", _bucket int, batch_id bigint")

@@ -45,7 +45,7 @@ def test_ratios_round_once(spark):
 
 def test_line_total_applies_quantity_before_rounding(spark):
     row = spark.range(1).select(
-        maintenance._line_total(F.lit("12.3456").cast("decimal(19,4)"), F.lit("0.1234").cast("decimal(19,4)"), F.lit(100))
+        maintenance.line_total(F.lit("12.3456").cast("decimal(19,4)"), F.lit("0.1234").cast("decimal(19,4)"), F.lit(100))
     ).first()
     assert row[0] == Decimal("1082.215296")
 
