@@ -315,7 +315,7 @@ def pay_share_by_department(staff: DataFrame, home_country: str = "United States
 
     Pay is summed per (department, segment) first; the segment totals come
     from a window over that grid, whose size is bounded by the number of
-    departments. A department without staff in a segment gets 0, a segment
+    departments. A department without pay in a segment gets 0, a segment
     whose total is zero gets null.
     """
     segments = ["domestic", "international"]
@@ -325,7 +325,7 @@ def pay_share_by_department(staff: DataFrame, home_country: str = "United States
         "pay_rate",
     )
     per_dept = paid.groupBy("department", "_segment").agg(F.sum("pay_rate").alias("_pay"))
-    grid = paid.select("department").distinct().select(
+    grid = staff.select("department").distinct().select(
         "department", F.explode(F.array(*[F.lit(x) for x in segments])).alias("_segment")
     ).join(per_dept, ["department", "_segment"], "left")
     total = F.sum("_pay").over(Window.partitionBy("_segment"))
@@ -349,7 +349,7 @@ SELECT dep.department,
         / nullif((SELECT total FROM tot WHERE seg = 'domestic'), 0), 2)::DOUBLE AS domestic_pct,
   round(CAST(100 * coalesce((SELECT pay FROM d WHERE d.department = dep.department AND d.seg = 'international'), 0) AS DECIMAL(38, 10))
         / nullif((SELECT total FROM tot WHERE seg = 'international'), 0), 2)::DOUBLE AS international_pct
-FROM (SELECT DISTINCT department FROM paid) dep
+FROM (SELECT DISTINCT department FROM staff) dep
 """
 
 
