@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martkit.llm.common import kept_in_worker, read_documents, stored, text_function, tokenizer_file
+from martkit.llm.token_ids import byte_alphabet
 
 SPACE = "▁"  # how the piece model writes a space
 LETTER = "[a-zß-öø-ÿ]"
@@ -37,13 +38,6 @@ FIRST = " a"  # stands before stretches that are encoded together, as text does
 CHUNK = 1 << 16  # characters encoded at once
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable characters that stand for bytes in a byte-level vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Aligner:
     """Aligned stretches of text, numbered as they come."""
 

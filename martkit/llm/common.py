@@ -51,7 +51,10 @@ def text_function(start: Callable[[], Callable[[list[str]], list | dict]], resul
         return pa.array(values, type=arrow)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _IN_USE.clear()
         compute = start()
+        for name in _OF_WORKER.keys() - _IN_USE:  # left by earlier jobs
+            del _OF_WORKER[name]
         for texts in batches:
             yield pa.concat_arrays([to_array([] if not isinstance(kind, StructType) else {f.name: [] for f in arrow})]
                                    + [to_array(compute(part)) for part in _slices(texts)])
@@ -61,10 +64,15 @@ def text_function(start: Callable[[], Callable[[list[str]], list | dict]], resul
 
 
 _OF_WORKER: dict[str, tuple] = {}
+_IN_USE: set[str] = set()
 
 
 def kept_in_worker(name: str, key: object, make: Callable[[], object]) -> object:
-    """The object made for ``key``, kept for the worker's next tasks; one object per ``name`` at a time."""
+    """The object made for ``key``, kept for the worker's next tasks; one object per ``name`` at a time.
+
+    It is dropped when the worker starts on a text function that doesn't ask for it.
+    """
+    _IN_USE.add(name)
     if name not in _OF_WORKER or _OF_WORKER[name][0] != key:
         _OF_WORKER.pop(name, None)
         _OF_WORKER[name] = (key, make())

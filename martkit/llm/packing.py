@@ -158,7 +158,7 @@ def document_pieces(docs: DataFrame, model: bytes, capacity: int, text: str = "t
             tokenizer = Tokenizer.from_buffer(sent.value)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            return StretchIds(tokenizer, split_words)
+            return StretchIds(tokenizer, split_words, " ")
 
         words = kept_in_worker("packing", model_id, make)
         end = SEPARATOR.to_bytes(4, "little")

@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import read_documents, stored, text_function
+from martkit.llm.common import read_documents, text_function
 
-BUCKETS = 1 << 16
+BITS = 20
+BUCKETS = 1 << BITS
+SLICE = 1_024  # texts counted at once
 SYMBOLS = "#*$%&|<>"
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -68,26 +70,55 @@ class Buckets(dict):
         one = np.array(list(map(self.__getitem__, TOKEN.findall(text.lower()))), np.uint64)
         two = (one[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ one[1:]
         mixed = np.concatenate([one, two]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        return (mixed >> np.uint64(48)).astype(np.int64)
+        return (mixed >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def ngram_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each bucket occurs in all texts: every task counts its own and at most one row per bucket is combined."""
+def packed(buckets: np.ndarray) -> bytes:
+    """Buckets in any order at two bytes each: how many there are of each upper part, then the lower parts."""
+    upper = buckets >> 16
+    order = np.argsort(upper.astype(np.uint8), kind="stable")
+    return np.bincount(upper, minlength=BUCKETS >> 16).astype("<u4").tobytes() + buckets[order].astype("<u2").tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = BUCKETS >> 16
+    upper = np.repeat(np.arange(n), np.frombuffer(data, "<u4", n))
+    return upper << 16 | np.frombuffer(data, "<u2", offset=4 * n)
+
+
+def ngram_counts(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """How often each bucket occurs in the texts that ``labels`` (doc_id, quality) call good, and in all texts.
+
+    Every text is hashed once. Its buckets, not the text, are joined with the
+    labels; every task then counts what it gets, and at most one row per bucket leaves it.
+    """
+    good = labels.filter("quality = 1").select("doc_id", F.lit(True).alias("good")).dropna().distinct()
+
+    def start():
+        buckets = Buckets()
+        return lambda texts: [packed(buckets.of(t)) for t in texts]
+
+    hashed = docs.select("doc_id", text_function(start, "binary")(F.col(text)).alias("ngrams"))
+    # The same join at every size, so that its cost grows evenly with the corpus.
+    judged = hashed.join(good.hint("merge"), "doc_id", "left").select("ngrams", F.col("good").isNotNull().alias("good"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, total = Buckets(), np.zeros(BUCKETS, np.int64)
+        total = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                if value.is_valid:
-                    total += np.bincount(buckets.of(value.as_py()), minlength=BUCKETS)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
-
-    rows = docs.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(BUCKETS, np.int64)
-    for row in rows:
-        total[row.bucket] = row.n
-    return total
+            good = batch["good"].to_numpy(zero_copy_only=False)
+            for side in (0, 1):
+                texts = batch["ngrams"].filter(pa.array(good == side))
+                for at in range(0, len(texts), SLICE):
+                    found = np.concatenate([unpacked(t) for t in texts.slice(at, SLICE).to_pylist()])
+                    total[side] += np.bincount(found, minlength=BUCKETS)
+        found = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[1, found]), pa.array(total[:, found].sum(axis=0))], ["bucket", "good", "n"])
+
+    rows = judged.mapInArrow(count, "bucket long, good long, n long").groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).toArrow()
+    trusted, corpus = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    at = rows["bucket"].to_numpy()
+    trusted[at], corpus[at] = rows["good"].to_numpy(), rows["n"].to_numpy()
+    return trusted, corpus
 
 
 def log_ratio(trusted: np.ndarray, corpus: np.ndarray, prior: float = 4.0) -> np.ndarray:
@@ -132,20 +163,14 @@ def base_failed(counts: Column) -> Column:
     return (words < 50) | (100 * counts["n_repeat_words"] > 50 * words)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All rows of ``docs`` that ``labels`` (doc_id, quality) call good."""
-    good = labels.filter("quality = 1").select("doc_id").dropna().distinct()
-    return docs.join(stored(good), "doc_id", "left_semi")
-
-
 def trusted_likeness(docs: DataFrame, labels: DataFrame, text: str = "text") -> Column:
     """Likeness of each text to documents labelled as good, compared with all of ``docs``.
 
     ``labels`` has doc_id and quality. The trusted text and the corpus are
     both counted whole. Without trusted documents every likeness is 0.
     """
-    trusted = ngram_counts(trusted_documents(docs, labels), text)
-    ratio = log_ratio(trusted, ngram_counts(docs, text)) if trusted.any() else np.zeros(BUCKETS, np.float32)
+    trusted, corpus = ngram_counts(docs, labels, text)
+    ratio = log_ratio(trusted, corpus) if trusted.any() else np.zeros(BUCKETS, np.float32)
     return likeness(docs.sparkSession, ratio, text)
 
 

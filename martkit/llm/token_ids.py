@@ -10,9 +10,18 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
 LONGEST_KEPT = 64
+CHUNK = 1 << 16  # characters of new stretches encoded at once
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The printable characters that stand for bytes in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 def as_bytes(ids: Iterable[int]) -> bytes:
@@ -26,6 +35,10 @@ def as_bytes(ids: Iterable[int]) -> bytes:
 class StretchIds(dict):
     """Stretch of text -> its token ids as bytes.
 
+    New stretches are encoded together, as one text with ``glue`` between
+    them. Their tokens must not depend on it; stretches for which ``alone``
+    holds are encoded one by one. Texts above ``longest`` characters go whole to ``encode_long``.
+
     Holds two generations of up to ``room`` stretches. When the newer one is
     full it becomes the older one, from which stretches still in use return.
     """
@@ -34,26 +47,29 @@ class StretchIds(dict):
         self,
         tokenizer: Tokenizer,
         split: Callable[[str], list[str]],
+        glue: str,
+        alone: Callable[[str], bool] = lambda stretch: False,
         encode_long: Callable[[str], bytes] | None = None,
         longest: int = 1 << 16,
         room: int = 300_000,
     ):
         super().__init__()
+        self.glue, self.alone = glue, alone
         self.tokenizer, self.split, self.room = tokenizer, split, room
         self.encode_long, self.longest = encode_long, longest
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [self.split(text) for text in texts]
+        whole = [self.encode_long is not None and len(text) > self.longest for text in texts]
+        parts = [() if is_long else self.split(text) for text, is_long in zip(texts, whole, strict=True)]
         absent = [stretch for stretch in set().union(*parts) if stretch not in self]
         self.update((stretch, self.older[stretch]) for stretch in absent if stretch in self.older)
-        new = {stretch for stretch in absent if stretch not in self}
-        short = [s for s in new if len(s) <= self.longest or not self.encode_long]
-        for stretch, encoding in zip(short, self.tokenizer.encode_batch(short, add_special_tokens=False), strict=True):
-            self[stretch] = as_bytes(encoding.ids)
-        for stretch in new.difference(short):
-            self[stretch] = self.encode_long(stretch)
-        ids = [b"".join(map(self.__getitem__, part)) for part in parts]
+        new = [stretch for stretch in absent if stretch not in self]
+        self._add(new)
+        ids = [
+            self.encode_long(text) if is_long else b"".join(map(self.__getitem__, part))
+            for text, part, is_long in zip(texts, parts, whole, strict=True)
+        ]
         for stretch in new:
             if len(stretch) > LONGEST_KEPT:
                 del self[stretch]
@@ -61,3 +77,30 @@ class StretchIds(dict):
             self.older = dict(self)
             self.clear()
         return ids
+
+    def _add(self, new: list[str]) -> None:
+        together, length = [], 0
+        single = [stretch for stretch in new if self.alone(stretch)]
+        for stretch, encoding in zip(single, self.tokenizer.encode_batch(single, add_special_tokens=False), strict=True):
+            self[stretch] = as_bytes(encoding.ids)
+        for stretch in new:
+            if not self.alone(stretch):
+                together.append(stretch)
+                length += len(stretch)
+                if length > CHUNK:
+                    self._add_together(together)
+                    together, length = [], 0
+        self._add_together(together)
+
+    def _add_together(self, stretches: list[str]) -> None:
+        if not stretches:
+            return
+        encoding = self.tokenizer.encode(self.glue + self.glue.join(stretches), add_special_tokens=False)
+        sizes = np.array([len(s) for s in stretches])
+        ends = np.cumsum(sizes + len(self.glue))
+        starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        of = np.searchsorted(ends, starts, side="right")
+        inside = starts >= np.append(ends - sizes, len(self.glue) + ends[-1])[of]
+        data = np.array(encoding.ids, "<u4")[inside].tobytes()
+        bounds = (4 * np.searchsorted(of[inside], np.arange(len(stretches) + 1))).tolist()
+        self.update((s, data[a:b]) for s, a, b in zip(stretches, bounds, bounds[1:]))

@@ -1,9 +1,8 @@
-"""Exact byte-level BPE of whole texts, with long unsplit stretches encoded as a tree of halves.
+"""Exact byte-level BPE of whole texts, with long ones encoded as a tree of halves.
 
-A text is cut where a white space follows another character: the tokenizer
-always starts a new pre-token there. Ordinary stretches are encoded whole. A
-long stretch without such a cut (a book in a script without spaces, encoded
-binary data) is halved down to short pieces, which are encoded in parallel.
+A short text is cut where a white space follows another character: the
+tokenizer always starts a new pre-token there, and each stretch is encoded
+once per worker. A long text is halved down to short pieces, which are encoded in parallel.
 Going up the tree, two halves are concatenated: a window of tokens around the
 join is encoded again and grown until its first and last token agree with
 what both sides had there. Byte-pair encoding is fixed by its neighbouring
@@ -15,6 +14,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martkit.llm.common import kept_in_worker, read_documents, text_function, tokenizer_file
-from martkit.llm.token_ids import StretchIds
+from martkit.llm.token_ids import StretchIds, byte_alphabet
 
 STRETCH = re.compile(r"(?<=\S)(?=[ \n])")
 WINDOW = 8  # tokens on each side of a join at first
 
 
 class TreeEncoder:
-    """Encodes one long stretch from halves. ``leaf`` is the length in characters below which pieces stay whole."""
+    """Encodes one long text from halves. ``leaf`` is the length in characters below which pieces stay whole."""
 
     def __init__(self, tokenizer: Tokenizer, leaf: int = 1 << 14):
         self.tokenizer, self.leaf = tokenizer, max(leaf, 2)
@@ -80,11 +80,27 @@ class TreeEncoder:
 
 
 def encoder(model: bytes, longest: int = 1 << 16, leaf: int = 1 << 14) -> StretchIds:
-    """Ids of whole texts for a byte-level BPE tokenizer file; stretches above ``longest`` characters use the tree."""
+    """Ids of whole texts for a byte-level BPE tokenizer file; texts above ``longest`` characters use the tree."""
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return StretchIds(tokenizer, STRETCH.split, TreeEncoder(tokenizer, leaf).encode, longest)
+
+    def alone(stretch: str) -> bool:  # its neighbours would change its tokens
+        return not stretch[:1].isspace() or stretch[-1].isspace()
+
+    return StretchIds(tokenizer, STRETCH.split, "\na", alone, TreeEncoder(tokenizer, leaf).encode, longest)
+
+
+class Decoder(dict):
+    """Token id -> the bytes it stands for, added tokens included."""
+
+    def __init__(self, model: bytes):
+        tokenizer, alphabet = Tokenizer.from_buffer(model), byte_alphabet()
+        super().__init__((i, bytes(map(alphabet.__getitem__, t))) for t, i in tokenizer.get_vocab(with_added_tokens=False).items())
+        self.update((i, token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items())
+
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
 def token_ids(spark: SparkSession, model: bytes, text: str = "text") -> Column:
@@ -98,14 +114,35 @@ def decoded_text(spark: SparkSession, model: bytes, ids: str = "ids") -> Column:
     sent = spark.sparkContext.broadcast(model)
 
     def start():
-        tokenizer = Tokenizer.from_buffer(sent.value)
-        return lambda rows: tokenizer.decode_batch(
-            [np.frombuffer(row or b"", "<u4").tolist() for row in rows], skip_special_tokens=False
-        )
+        decoder = Decoder(sent.value)
+        return lambda rows: [decoder.decode(row or b"") for row in rows]
 
     return text_function(start, "string")(F.col(ids))
 
 
+ROUND_TRIP = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
+def round_trip(spark: SparkSession, model: bytes, text: str = "text") -> Column:
+    """Each whole text encoded and decoded again in one step: its number of tokens, and digests of the ids and the decoded text."""
+    sent, model_id = spark.sparkContext.broadcast(model), hash(model)
+
+    def start():
+        ids_of, decoder = kept_in_worker("round_trip", model_id, lambda: (encoder(sent.value), Decoder(sent.value)))
+
+        def digests(texts: list[str]) -> dict[str, list]:
+            ids = ids_of.encode(texts)
+            return {
+                "n_tokens": [len(i) // 4 for i in ids],
+                "ids_sha256": [sha256(i).hexdigest() for i in ids],
+                "decoded_sha256": [sha256(decoder.decode(i).encode()).hexdigest() for i in ids],
+            }
+
+        return digests
+
+    return text_function(start, ROUND_TRIP)(F.col(text))
+
+
 def document_round_trips(
     spark: SparkSession, root: str, tokenizers: str | None = None, model: str = "byte_bpe_50k.json"
 ) -> DataFrame:
@@ -113,11 +150,5 @@ def document_round_trips(
 
     One row per row of the table; a null text is encoded as an empty one.
     """
-    content = tokenizer_file(model, tokenizers)
-    ids = read_documents(spark, root).select("doc_id", token_ids(spark, content).alias("ids"))
-    return ids.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text(spark, content).cast("binary"), 256).alias("decoded_sha256"),
-    )
+    trip = round_trip(spark, tokenizer_file(model, tokenizers))
+    return read_documents(spark, root).select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martkit.llm.common import text_function
 
 BASE = 0x9E3779B97F4A7C15
+RUN, WINDOW = 12, 16  # characters hashed together, and hashes of which one is kept
 PIECE = 1 << 17  # characters hashed at once
 
 
@@ -78,7 +79,7 @@ def winnow(text: str, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes)[first].view(np.int64), places.astype(np.int32)
 
 
-def fingerprint(text: str | Column = "text", k: int = 12, window: int = 16) -> Column:
+def fingerprint(text: str | Column = "text", k: int = RUN, window: int = WINDOW) -> Column:
     """Struct of ``hashes`` (array of long) and ``positions`` (array of int) for a text column; null is empty text.
 
     By default every shared passage of 27 characters is found, so short texts
@@ -99,6 +100,13 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise(2.0 * shared / both)
 
 
+def shared_part(one: np.ndarray, other: np.ndarray) -> float:
+    """``likeness`` of two arrays of hashes."""
+    one, other = np.unique(one), np.unique(other)
+    both = len(one) + len(other)
+    return 2 * len(np.intersect1d(one, other, assume_unique=True)) / both if both else 1.0
+
+
 def as_text(print_: Column) -> Column:
     """A fingerprint as text: ``hash@position`` in order, hashes in hexadecimal."""
     marks = F.zip_with(print_["hashes"], print_["positions"], lambda h, p: F.concat(F.hex(h), F.lit("@"), p.cast("string")))

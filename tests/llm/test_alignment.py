@@ -11,6 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from martkit.llm import alignment
+from martkit.llm.token_ids import byte_alphabet
 from tests.llm.test_tokens import ODD, random_texts
 
 MODELS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
@@ -21,7 +22,7 @@ def plain_alignment(texts, folder):
     one = Tokenizer.from_file(os.path.join(folder, MODELS[0]))
     one.encode_special_tokens = True
     other = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, MODELS[1]))
-    alphabet = alignment.byte_alphabet()
+    alphabet = byte_alphabet()
     every_group = []
     for text in texts:
         full = (" " + text).encode() if text else b""

@@ -50,10 +50,18 @@ def test_rules_keep_prose_and_reject_junk(spark, make_docs):
     assert none.filter(quality_rules.trusted_likeness(none, labels) >= -0.5).collect() == []
 
 
-def test_every_good_document_is_trusted(spark):
+def test_every_document_and_every_good_one_is_counted(spark):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "'good text' AS text")
-    labels = docs.selectExpr("doc_id", "1 AS quality")
-    assert quality_rules.ngram_counts(quality_rules.trusted_documents(docs, labels)).sum() == 3 * 60_000
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality")
+    trusted, corpus = quality_rules.ngram_counts(docs, labels.union(labels))
+    assert (trusted.sum(), corpus.sum()) == (3 * 40_000, 3 * 60_000)
+    assert set(corpus[corpus > 0]) == {60_000} and set(trusted[trusted > 0]) == {40_000}
+
+
+def test_packed_buckets_come_back():
+    buckets = np.random.default_rng(2).integers(0, quality_rules.BUCKETS, 5_000)
+    assert np.array_equal(np.sort(quality_rules.unpacked(quality_rules.packed(buckets))), np.sort(buckets))
+    assert not len(quality_rules.unpacked(quality_rules.packed(buckets[:0])))
 
 
 def test_classifier_learns_and_covers_whole_texts(spark, make_docs):
