@@ -56,20 +56,15 @@ class ByteCNN:
         return float(1 / (1 + np.exp(-self.evidence(text).mean(dtype=np.float64))))
 
 
-def sample_chunks(texts: list[str], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``most`` evenly spread chunks of each text, with the number of the text they come from."""
-    chunks, owners = [], []
-    for i, text in enumerate(texts):
-        data = text.encode()
-        starts = np.unique(np.linspace(0, max(len(data) - CHUNK, 0), most).astype(int))
-        for start in starts:
-            chunks.append(np.frombuffer(data[start : start + CHUNK].ljust(CHUNK, b"\0"), np.uint8))
-            owners.append(i)
-    return np.array(chunks), np.array(owners)
-
-
-def train(texts: list[str], labels: list[int], n_filters: int = 16, chunks_per_text: int = 3, steps: int = 1_200, batch: int = 64, seed: int = 7) -> ByteCNN:
-    """Fit the network to texts labelled 0 or 1 by stochastic gradient steps (Adam) on sampled chunks."""
+def sample_chunks(text: str, most: int) -> list[bytes]:
+    """Up to ``most`` evenly spread chunks of the text."""
+    data = text.encode()
+    starts = np.unique(np.linspace(0, max(len(data) - CHUNK, 0), most).astype(int))
+    return [data[start : start + CHUNK].ljust(CHUNK, b"\0") for start in starts]
+
+
+def train(examples: list[list[bytes]], labels: list[int], n_filters: int = 16, steps: int = 1_200, batch: int = 64, seed: int = 7) -> ByteCNN:
+    """Fit the network to texts labelled 0 or 1, given as sampled chunks, by stochastic gradient steps (Adam)."""
     random = np.random.default_rng(seed)
     share = (sum(labels) + 0.5) / (len(labels) + 1)
     values = {
@@ -80,8 +75,8 @@ def train(texts: list[str], labels: list[int], n_filters: int = 16, chunks_per_t
     }
     if len(set(labels)) < 2:  # nothing to tell apart: the share of label 1 is the answer
         return ByteCNN(values["filters"], values["bias"], np.zeros(n_filters, np.float32), float(values["offset"][0]))
-    chunks, owners = sample_chunks(texts, chunks_per_text)
-    target = np.array(labels, np.float32)[owners]
+    chunks = np.frombuffer(b"".join(chunk for example in examples for chunk in example), np.uint8).reshape(-1, CHUNK)
+    target = np.repeat(np.array(labels, np.float32), [len(example) for example in examples])
     sides = [np.flatnonzero(target == side) for side in (0, 1)]
     # Batches hold both labels equally; the offset is put right for their true shares afterwards.
     first = {k: np.zeros_like(v) for k, v in values.items()}
@@ -110,17 +105,20 @@ def train(texts: list[str], labels: list[int], n_filters: int = 16, chunks_per_t
     return ByteCNN(values["filters"], values["bias"], values["weights"], float(values["offset"][0] + prior))
 
 
-def quality_score(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, text: str = "text") -> Column:
+def quality_score(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, chunks: int = 3, text: str = "text") -> Column:
     """Probability that each whole text has quality label 1.
 
     ``labels`` has doc_id and quality, and only the rows to learn from. At
-    most ``max_examples`` labelled documents are learned from. Null and empty
+    most ``max_examples`` labelled documents are learned from, by ``chunks``
+    short chunks of each, which is all that leaves the tasks. Null and empty
     texts get the score of a chunk of zero bytes.
     """
     sample = labelled_sample(labels.select("doc_id", "quality"), max_examples)
-    examples = docs.join(sample, "doc_id").select(F.coalesce(text, F.lit("")).alias("text"), "quality", F.xxhash64(text).alias("h")).collect()
+    cut = text_function(lambda: lambda texts: [sample_chunks(t, chunks) for t in texts], "array<binary>")
+    labelled = docs.select("doc_id", F.col(text).alias("text")).join(sample, "doc_id")
+    examples = labelled.select(cut(F.col("text")).alias("chunks"), "quality", F.xxhash64("text").alias("h")).collect()
     examples.sort(key=lambda row: (row.h, row.quality))
-    sent = docs.sparkSession.sparkContext.broadcast(train([e.text for e in examples], [int(e.quality) for e in examples]))
+    sent = docs.sparkSession.sparkContext.broadcast(train([e.chunks for e in examples], [int(e.quality) for e in examples]))
     return text_function(lambda: lambda texts: [sent.value.probability(t) for t in texts], "double")(F.col(text))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import labelled_sample, read_documents, text_function
+from martkit.llm.common import labelled_sample, read_documents, stored, text_function
 from martkit.llm.quality_cnn import held_out
 
 WORD = re.compile(r"\w+")
@@ -78,7 +78,7 @@ def telling_words(examples: DataFrame, size: int, least: int = 3) -> list[str]:
 def train(
     features: list[list[int]],
     labels: list[int],
-    changes: list[tuple[int, int]],
+    changes: list[tuple[int, int, int]],
     size: int,
     fairness: float = 5.0,
     decay: float = 0.03,
@@ -87,7 +87,7 @@ def train(
     """Weights per word and offset of a logistic model.
 
     ``features`` are the numbers of the words present in each example,
-    ``changes`` the (removed, added) words of the rewritten sentences.
+    ``changes`` the (removed, added) words of the rewritten sentences and how many have them.
     Minimises the log loss plus ``fairness`` times the mean squared change in
     score, plus ``decay`` times the squared weights per example. A strong
     decay would keep words that few examples hold too weak to tell.
@@ -100,14 +100,14 @@ def train(
         return weights, offset
     column = np.array([w for row in features for w in row], np.int64)
     row = np.repeat(np.arange(n), [len(r) for r in features])
-    pairs = np.array(changes, np.int64).reshape(-1, 2)
+    pairs = np.array(changes, np.int64).reshape(-1, 3)
     moments = [np.zeros(size + 1), np.zeros(size + 1)]
     for step in range(1, steps + 1):
         logits = offset + np.bincount(row, weights[column], minlength=n)
         error = (1 / (1 + np.exp(-logits)) - y) / n
         gradient = np.append(np.bincount(column, error[row], minlength=size) + decay * weights / n, error.sum())
         if len(pairs):
-            change = 2 * fairness * (weights[pairs[:, 1]] - weights[pairs[:, 0]]) / len(pairs)
+            change = 2 * fairness * (weights[pairs[:, 1]] - weights[pairs[:, 0]]) * pairs[:, 2] / pairs[:, 2].sum()
             gradient[:size] += np.bincount(pairs[:, 1], change, minlength=size) - np.bincount(pairs[:, 0], change, minlength=size)
         moments[0] += 0.1 * (gradient - moments[0])
         moments[1] += 0.01 * (gradient**2 - moments[1])
@@ -143,8 +143,11 @@ def toxicity_score(
         return {"words": found, "changes": changed}
 
     described = text_function(lambda: describe, "words array<int>, changes array<int>")(F.col("text"))
-    rows = sorted(examples.select("toxic", described.alias("d")).select("toxic", "d.*").collect())
-    changes = [pair for r in rows for pair in zip(r.changes[::2], r.changes[1::2], strict=True)]
+    found = stored(examples.select("toxic", described.alias("d")).select("toxic", "d.*"))
+    rows = sorted(found.select("toxic", "words").collect())
+    # Equal changes are counted in the tasks: there are no more than pairs of terms, however long the texts are.
+    pairs = found.select(F.posexplode("changes").alias("at", "removed"), "changes").filter("at % 2 = 0")
+    changes = sorted(pairs.groupBy("removed", F.get("changes", F.col("at") + 1).alias("added")).count().collect())
     weights, offset = train([r.words for r in rows], [int(r.toxic) for r in rows], changes, len(names), fairness)
     sent = docs.sparkSession.sparkContext.broadcast((dict(zip(names, weights.tolist(), strict=True)), offset))
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm import host_trust, quality_cnn, quality_rules, toxicity
 
@@ -96,7 +97,7 @@ def insults(penalty):
     labels = [1] * 33 + [0] * 63
     names = sorted({w for t in texts for w in toxicity.words(t)} | {w for kind in toxicity.IDENTITY_TERMS for w in kind} | {"people"})
     number = {w: i for i, w in enumerate(names)}
-    changes = [(number[a], number[b]) for t in texts for a, b in toxicity.swaps(t)]
+    changes = [(number[a], number[b], 1) for t in texts for a, b in toxicity.swaps(t)]
     weights, offset = toxicity.train([[number[w] for w in toxicity.words(t)] for t in texts], labels, changes, len(names), penalty)
     score = lambda t: 1 / (1 + np.exp(-offset - sum(weights[number[w]] for w in toxicity.words(t))))
     return [score(f"the {g} are here") for g in groups], score("the men are awful trash")
@@ -187,3 +188,16 @@ def test_ranks_reach_far_hosts_however_many_seeds_there_are(spark):
 def test_links_are_found():
     html = "<a HREF='https://A.b/x'> <img src=//c.d:80> <a href=\"/own\"> http://text.only"
     assert re.findall(host_trust.LINK, html) == ["A.b", "c.d:80"]
+
+
+def test_only_chunks_leave_the_tasks():
+    """However long a labelled text is, training sees three short chunks of it."""
+    for text in ("", "short", "é" * 5_000_000):
+        chunks = quality_cnn.sample_chunks(text, 3)
+        assert 1 <= len(chunks) <= 3 and {len(c) for c in chunks} == {quality_cnn.CHUNK}
+
+
+def test_a_quality_column_of_the_documents_is_ignored(spark, make_docs):
+    docs = make_docs(["good"] * 5 + ["bad"] * 5).withColumn("quality", F.lit("x")).withColumn("toxic", F.lit("x"))
+    labels = spark.createDataFrame([(i, i // 5, i // 5) for i in range(10)], "doc_id long, quality int, toxic int")
+    assert docs.select(quality_cnn.quality_score(docs, labels), toxicity.toxicity_score(docs, labels)).count() == 10
