@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +23,9 @@ from martkit.llm.common import read_documents, text_function
 
 BITS = 20
 BUCKETS = 1 << BITS
-SLICE = 1_024  # texts counted at once
+BLOCKS = 256
+MARKS = 1 << 27  # bits that tell which documents may be labelled good
+SLICE = 256  # texts counted at once
 SYMBOLS = "#*$%&|<>"
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -86,39 +88,83 @@ def unpacked(data: bytes) -> np.ndarray:
     return upper << 16 | np.frombuffer(data, "<u2", offset=4 * n)
 
 
-def ngram_counts(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """How often each bucket occurs in the texts that ``labels`` (doc_id, quality) call good, and in all texts.
+def bucket_totals(rows: DataFrame, start: Callable[[], Callable[[object], np.ndarray]]) -> np.ndarray:
+    """How often each bucket occurs in all rows of a one-column table. ``start`` gives a task the function from value to buckets.
 
-    Every text is hashed once. Its buckets, not the text, are joined with the
-    labels; every task then counts what it gets, and at most one row per bucket leaves it.
+    Every task counts its own rows. The counts travel in blocks of buckets
+    and are summed by block, so the driver gets one number per bucket.
     """
-    good = labels.filter("quality = 1").select("doc_id", F.lit(True).alias("good")).dropna().distinct()
-
-    def start():
-        buckets = Buckets()
-        return lambda texts: [packed(buckets.of(t)) for t in texts]
+    block = BUCKETS // BLOCKS
 
-    hashed = docs.select("doc_id", text_function(start, "binary")(F.col(text)).alias("ngrams"))
-    # The same join at every size, so that its cost grows evenly with the corpus.
-    judged = hashed.join(good.hint("merge"), "doc_id", "left").select("ngrams", F.col("good").isNotNull().alias("good"))
+    def blocks(total: np.ndarray) -> pa.RecordBatch:
+        parts = total.reshape(BLOCKS, block)
+        found = np.flatnonzero(parts.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array([parts[i].tobytes() for i in found], pa.binary())], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        buckets_of, total = start(), np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            good = batch["good"].to_numpy(zero_copy_only=False)
-            for side in (0, 1):
-                texts = batch["ngrams"].filter(pa.array(good == side))
-                for at in range(0, len(texts), SLICE):
-                    found = np.concatenate([unpacked(t) for t in texts.slice(at, SLICE).to_pylist()])
-                    total[side] += np.bincount(found, minlength=BUCKETS)
-        found = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[1, found]), pa.array(total[:, found].sum(axis=0))], ["bucket", "good", "n"])
-
-    rows = judged.mapInArrow(count, "bucket long, good long, n long").groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).toArrow()
-    trusted, corpus = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    at = rows["bucket"].to_numpy()
-    trusted[at], corpus[at] = rows["good"].to_numpy(), rows["n"].to_numpy()
-    return trusted, corpus
+            values = batch.column(0).drop_null()
+            for at in range(0, len(values), SLICE):
+                total += np.bincount(np.concatenate([buckets_of(v.as_py()) for v in values.slice(at, SLICE)]), minlength=BUCKETS)
+        yield blocks(total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((BLOCKS, block), np.int64)
+        for batch in batches:
+            for i, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
+                total[i] += np.frombuffer(counts.as_py(), np.int64)
+        yield blocks(total)
+
+    schema = "block long, counts binary"
+    summed = rows.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
+    total = np.zeros((BLOCKS, block), np.int64)
+    for i, counts in zip(summed["block"].to_pylist(), summed["counts"].to_pylist(), strict=True):
+        total[i] = np.frombuffer(counts, np.int64)
+    return total.ravel()
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for the hash of each id."""
+    place = ids.select(F.pmod(F.xxhash64(*ids.columns), F.lit(MARKS)).alias("place"))
+    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    found = {row.part: row.bits for row in parts.collect()}
+    size = 4_096  # bytes of a part; part 0 holds place 0 only
+    bits = np.zeros(MARKS // 8 + 2 * size, np.uint8)
+    for part, data in found.items():
+        bits[part * size : part * size + len(data)] = np.frombuffer(data, np.uint8)
+    return bits
+
+
+def trusted_ngrams(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+    """Hashed n-grams (``ngrams``, binary) of the documents that ``labels`` (doc_id, quality) call good.
+
+    A bitmap of the good ids, sent to all tasks, tells which documents can't
+    be good. The others' n-grams, not their texts, are joined with the labels.
+    """
+    good = labels.filter("quality = 1").select("doc_id").dropna().distinct()
+    sent = docs.sparkSession.sparkContext.broadcast(marked_ids(good))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    rows = docs.select("doc_id", F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"), F.col(text).alias("text"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets, marks = Buckets(), sent.value
+        for batch in batches:
+            bit = batch["part"].to_numpy() * 32_768 + batch["bit"].to_numpy()
+            maybe = batch.filter(pa.array(marks[bit >> 3] >> (bit & 7) & 1 == 1))
+            for at in range(0, maybe.num_rows, SLICE):
+                part = maybe.slice(at, SLICE)
+                ngrams = pa.array([packed(buckets.of(t.as_py() or "")) for t in part["text"]], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ngrams], ["doc_id", "ngrams"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # The same join at every size, so that its cost grows evenly with the corpus.
+    return rows.filter("doc_id is not null").mapInArrow(hashed, f"doc_id {kind}, ngrams binary").join(good.hint("merge"), "doc_id", "left_semi").select("ngrams")
+
+
+def ngram_counts(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """How often each bucket occurs in the texts that ``labels`` (doc_id, quality) call good, and in all texts."""
+    return bucket_totals(trusted_ngrams(docs, labels, text), lambda: unpacked), bucket_totals(docs.select(text), lambda: Buckets().of)
 
 
 def log_ratio(trusted: np.ndarray, corpus: np.ndarray, prior: float = 4.0) -> np.ndarray:
