@@ -41,7 +41,7 @@ CHUNK = 1 << 16  # characters encoded at once
 class Aligner:
     """Aligned stretches of text, numbered as they come."""
 
-    def __init__(self, byte_model: bytes, piece_model: bytes, room: int = 400_000):
+    def __init__(self, byte_model: bytes, piece_model: bytes, room: int = 200_000):
         self.one = Tokenizer.from_buffer(byte_model)
         self.one.no_truncation()
         self.one.no_padding()
