@@ -79,7 +79,7 @@ class TreeEncoder:
             width *= 2
 
 
-def encoder(model: bytes, longest: int = 1 << 16, leaf: int = 1 << 14) -> StretchIds:
+def encoder(model: bytes, longest: int = 1 << 13, leaf: int = 1 << 11) -> StretchIds:
     """Ids of whole texts for a byte-level BPE tokenizer file; texts above ``longest`` characters use the tree."""
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
