@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,7 @@ class TreeEncoder:
     def _encode(self, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of ``text[begin:end]`` with the span of characters in ``text`` that each token touches."""
         encoding = self.tokenizer.encode(text[begin:end], add_special_tokens=False)
-        spans = np.array(encoding.offsets, np.int64).reshape(-1, 2) + begin
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2) + begin
         return np.array(encoding.ids, "<u4"), spans[:, 0], spans[:, 1]
 
     def _leaves(self, text: str) -> list[tuple[int, int]]:
