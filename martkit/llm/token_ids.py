@@ -14,7 +14,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 LONGEST_KEPT = 64
-CHUNK = 1 << 16  # characters of new stretches encoded at once
+CHUNK = 1 << 16  # characters of new stretches encoded as one text
+AT_ONCE = 4  # such texts encoded in parallel
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -37,7 +38,8 @@ class StretchIds(dict):
 
     New stretches are encoded together, as one text with ``glue`` between
     them. Their tokens must not depend on it; stretches for which ``alone``
-    holds are encoded one by one. Texts above ``longest`` characters go whole to ``encode_long``.
+    holds are encoded one by one. ``token_bytes``, the number of bytes of text
+    that each id stands for, spares asking the tokenizer where tokens begin.
 
     Holds two generations of up to ``room`` stretches. When the newer one is
     full it becomes the older one, from which stretches still in use return.
@@ -49,27 +51,22 @@ class StretchIds(dict):
         split: Callable[[str], list[str]],
         glue: str,
         alone: Callable[[str], bool] = lambda stretch: False,
-        encode_long: Callable[[str], bytes] | None = None,
-        longest: int = 1 << 16,
+        token_bytes: np.ndarray | None = None,
         room: int = 300_000,
     ):
         super().__init__()
         self.glue, self.alone = glue, alone
         self.tokenizer, self.split, self.room = tokenizer, split, room
-        self.encode_long, self.longest = encode_long, longest
+        self.token_bytes = token_bytes
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [self.encode_long is not None and len(text) > self.longest for text in texts]
-        parts = [() if is_long else self.split(text) for text, is_long in zip(texts, whole, strict=True)]
+        parts = [self.split(text) for text in texts]
         absent = [stretch for stretch in set().union(*parts) if stretch not in self]
         self.update((stretch, self.older[stretch]) for stretch in absent if stretch in self.older)
         new = [stretch for stretch in absent if stretch not in self]
         self._add(new)
-        ids = [
-            self.encode_long(text) if is_long else b"".join(map(self.__getitem__, part))
-            for text, part, is_long in zip(texts, parts, whole, strict=True)
-        ]
+        ids = [b"".join(map(self.__getitem__, part)) for part in parts]
         for stretch in new:
             if len(stretch) > LONGEST_KEPT:
                 del self[stretch]
@@ -79,28 +76,36 @@ class StretchIds(dict):
         return ids
 
     def _add(self, new: list[str]) -> None:
-        together, length = [], 0
         single = [stretch for stretch in new if self.alone(stretch)]
         for stretch, encoding in zip(single, self.tokenizer.encode_batch(single, add_special_tokens=False), strict=True):
             self[stretch] = as_bytes(encoding.ids)
+        chunks: list[list[str]] = []
+        length = CHUNK
         for stretch in new:
             if not self.alone(stretch):
-                together.append(stretch)
+                if length >= CHUNK:
+                    chunks.append([])
+                    length = 0
+                chunks[-1].append(stretch)
                 length += len(stretch)
-                if length > CHUNK:
-                    self._add_together(together)
-                    together, length = [], 0
-        self._add_together(together)
-
-    def _add_together(self, stretches: list[str]) -> None:
-        if not stretches:
-            return
-        encoding = self.tokenizer.encode(self.glue + self.glue.join(stretches), add_special_tokens=False)
-        sizes = np.array([len(s) for s in stretches])
-        ends = np.cumsum(sizes + len(self.glue))
-        starts = np.array([start for start, _ in encoding.offsets], np.int64)
-        of = np.searchsorted(ends, starts, side="right")
-        inside = starts >= np.append(ends - sizes, len(self.glue) + ends[-1])[of]
-        data = np.array(encoding.ids, "<u4")[inside].tobytes()
-        bounds = (4 * np.searchsorted(of[inside], np.arange(len(stretches) + 1))).tolist()
-        self.update((s, data[a:b]) for s, a, b in zip(stretches, bounds, bounds[1:]))
+        for i in range(0, len(chunks), AT_ONCE):
+            self._add_chunks(chunks[i : i + AT_ONCE])
+
+    def _add_chunks(self, chunks: list[list[str]]) -> None:
+        """Encode each chunk's stretches as one text, the chunks in parallel."""
+        texts = [self.glue + self.glue.join(chunk) for chunk in chunks]
+        encode = self.tokenizer.encode_batch if self.token_bytes is None else self.tokenizer.encode_batch_fast
+        for stretches, text, encoding in zip(chunks, texts, encode(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            if self.token_bytes is None:
+                starts = np.array([start for start, _ in encoding.offsets], np.int64)
+            else:
+                starts = np.cumsum(self.token_bytes[ids]) - self.token_bytes[ids]
+            in_bytes = self.token_bytes is not None and not text.isascii()
+            sizes = np.array([len(s.encode()) if in_bytes else len(s) for s in stretches])
+            ends = np.cumsum(sizes + len(self.glue))
+            of = np.searchsorted(ends, starts, side="right")
+            inside = starts >= np.append(ends - sizes, len(self.glue) + ends[-1])[of]
+            data = ids[inside].tobytes()
+            bounds = (4 * np.searchsorted(of[inside], np.arange(len(stretches) + 1))).tolist()
+            self.update((s, data[a:b]) for s, a, b in zip(stretches, bounds, bounds[1:]))

@@ -1,21 +1,20 @@
 """Exact byte-level BPE of whole texts, with long ones encoded as a tree of halves.
 
-A short text is cut where a white space follows another character: the
-tokenizer always starts a new pre-token there, and each stretch is encoded
-once per worker. A long text is halved down to short pieces, which are encoded in parallel.
-Going up the tree, two halves are concatenated: a window of tokens around the
-join is encoded again and grown until its first and last token agree with
-what both sides had there. Byte-pair encoding is fixed by its neighbouring
-pairs of tokens, so beyond agreeing tokens nothing can change and the result
-equals encoding the whole stretch at once.
+Text is cut where a white space follows another character: the tokenizer
+always starts a new pre-token there, and each stretch is encoded once per
+worker. A long text is first halved down to short pieces, whose new stretches
+are encoded in parallel. Going up the tree, two halves are concatenated: a
+window of tokens around the join is encoded again and grown until its first
+and last token agree with what both sides had there. Byte-pair encoding is
+fixed by its neighbouring pairs of tokens, so beyond agreeing tokens nothing
+can change and the result equals encoding the whole text at once.
 """
 
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,68 +29,70 @@ WINDOW = 8  # tokens on each side of a join at first
 
 
 class TreeEncoder:
-    """Encodes one long text from halves. ``leaf`` is the length in characters below which pieces stay whole."""
+    """Ids of whole texts for a byte-level BPE tokenizer file.
 
-    def __init__(self, tokenizer: Tokenizer, leaf: int = 1 << 14):
-        self.tokenizer, self.leaf = tokenizer, max(leaf, 2)
-        self.marks = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    Texts above ``longest`` characters are encoded from halves; pieces of up to ``leaf`` characters stay whole.
+    """
+
+    def __init__(self, model: bytes, longest: int = 1 << 13, leaf: int = 1 << 11):
+        self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.longest, self.leaf = longest, max(leaf, 2)
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokens = Decoder(model)
+        self.token_bytes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
+
+        def alone(stretch: str) -> bool:  # its neighbours would change its tokens
+            return not stretch[:1].isspace() or stretch[-1].isspace()
+
+        self.stretches = StretchIds(self.tokenizer, STRETCH.split, "\na", alone, self.token_bytes)
 
-    def _encode(self, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of ``text[begin:end]`` with the span of characters in ``text`` that each token touches."""
-        encoding = self.tokenizer.encode(text[begin:end], add_special_tokens=False)
-        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2) + begin
-        return np.array(encoding.ids, "<u4"), spans[:, 0], spans[:, 1]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        leaves = [self._leaves(text) if len(text) > self.longest else [text] for text in texts]
+        ids = iter(self.stretches.encode([piece for pieces in leaves for piece in pieces]))
+        return [self._concatenated(pieces, list(islice(ids, len(pieces)))) for pieces in leaves]
 
-    def _leaves(self, text: str) -> list[tuple[int, int]]:
-        """Spans of the tree's leaves from left to right. No added token's text is cut."""
+    def _leaves(self, text: str) -> list[str]:
+        """The tree's leaves from left to right. No added token's text is cut."""
         inside = {i for mark in self.marks for m in re.finditer(re.escape(mark), text) for i in range(m.start() + 1, m.end())}
         cuts = [0]
         while (cut := cuts[-1] + self.leaf) < len(text):
             while cut in inside:
                 cut += 1
             cuts.append(cut)
-        return [span for span in zip(cuts, [*cuts[1:], len(text)], strict=True) if span[0] < span[1]]
+        return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True) if a < b]
 
-    def encode(self, text: str) -> bytes:
-        with ThreadPoolExecutor(2) as pool:  # the tokenizer releases Python's lock while it encodes
-            level = list(pool.map(lambda span: (*span, self._encode(text, *span)), self._leaves(text)))
+    def _concatenated(self, pieces: list[str], ids: list[bytes]) -> bytes:
+        if len(pieces) == 1:
+            return ids[0]
+        level = [(piece.encode(), np.frombuffer(found, "<u4")) for piece, found in zip(pieces, ids, strict=True)]
         while len(level) > 1:
-            joined = [self._join(text, *level[i : i + 2]) for i in range(0, len(level) - 1, 2)]
+            joined = [self._join(*level[i], *level[i + 1]) for i in range(0, len(level) - 1, 2)]
             level = joined + level[len(joined) * 2 :]
-        return level[0][2][0].tobytes() if level else b""
+        return level[0][1].tobytes()
 
-    def _join(self, text: str, left: tuple, right: tuple) -> tuple:
+    def _join(self, left: bytes, ids: np.ndarray, right: bytes, next_ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """Concatenate two encoded neighbours, encoding again only a window around their join."""
-        (start, _, (ids, begins, ends)), (_, end, (next_ids, next_begins, next_ends)) = left, right
+        text, size = left + right, self.token_bytes
         width = WINDOW
         while True:
             i, j = max(len(ids) - width, 0), min(width, len(next_ids))
+            begin, end = len(left) - int(size[ids[i:]].sum()), len(left) + int(size[next_ids[:j]].sum())
             # A window begins and ends between characters, not between the bytes of one.
-            while i > 0 and begins[i] < ends[i - 1]:
+            while i > 0 and text[begin] & 0xC0 == 0x80:
                 i -= 1
-            while j < len(next_ids) and next_begins[j] < next_ends[j - 1]:
+                begin -= int(size[ids[i]])
+            while j < len(next_ids) and text[end] & 0xC0 == 0x80:
+                end += int(size[next_ids[j]])
                 j += 1
-            window = self._encode(text, begins[i] if i else start, next_begins[j] if j < len(next_ids) else end)
-            agree_left = i == 0 or (window[0][0], window[2][0]) == (ids[i], ends[i])
-            agree_right = j == len(next_ids) or (window[0][-1], window[1][-1]) == (next_ids[j - 1], next_begins[j - 1])
-            if agree_left and agree_right:
-                merged = zip((ids, begins, ends), window, (next_ids, next_begins, next_ends), strict=True)
-                return start, end, tuple(np.concatenate([a[:i], b, c[j:]]) for a, b, c in merged)
+            window = self.tokenizer.encode_batch_fast([text[begin:end].decode()], add_special_tokens=False)[0].ids
+            if (i == 0 or window[0] == ids[i]) and (j == len(next_ids) or window[-1] == next_ids[j - 1]):
+                return text, np.concatenate([ids[:i], np.array(window, "<u4"), next_ids[j:]])
             width *= 2
 
 
-def encoder(model: bytes, longest: int = 1 << 13, leaf: int = 1 << 11) -> StretchIds:
-    """Ids of whole texts for a byte-level BPE tokenizer file; texts above ``longest`` characters use the tree."""
-    tokenizer = Tokenizer.from_buffer(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def alone(stretch: str) -> bool:  # its neighbours would change its tokens
-        return not stretch[:1].isspace() or stretch[-1].isspace()
-
-    return StretchIds(tokenizer, STRETCH.split, "\na", alone, TreeEncoder(tokenizer, leaf).encode, longest)
-
-
 class Decoder(dict):
     """Token id -> the bytes it stands for, added tokens included."""
 
@@ -107,7 +108,7 @@ class Decoder(dict):
 def token_ids(spark: SparkSession, model: bytes, text: str = "text") -> Column:
     """Token ids of each whole text as binary (little-endian unsigned 32-bit); no ids for null and empty texts."""
     sent, model_id = spark.sparkContext.broadcast(model), hash(model)
-    return text_function(lambda: kept_in_worker("tree_bpe", model_id, lambda: encoder(sent.value)).encode, "binary")(F.col(text))
+    return text_function(lambda: kept_in_worker("tree_bpe", model_id, lambda: TreeEncoder(sent.value)).encode, "binary")(F.col(text))
 
 
 def decoded_text(spark: SparkSession, model: bytes, ids: str = "ids") -> Column:
@@ -129,7 +130,7 @@ def round_trip(spark: SparkSession, model: bytes, text: str = "text") -> Column:
     sent, model_id = spark.sparkContext.broadcast(model), hash(model)
 
     def start():
-        ids_of, decoder = kept_in_worker("round_trip", model_id, lambda: (encoder(sent.value), Decoder(sent.value)))
+        ids_of, decoder = kept_in_worker("round_trip", model_id, lambda: (TreeEncoder(sent.value), Decoder(sent.value)))
 
         def digests(texts: list[str]) -> dict[str, list]:
             ids = ids_of.encode(texts)

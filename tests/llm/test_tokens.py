@@ -47,11 +47,10 @@ def test_a_full_cache_keeps_counting_right(tokenizer_content):
 @pytest.mark.parametrize("leaf", [2, 5, 33])
 def test_tree_of_halves_equals_whole_encoding(tokenizer_content, leaf):
     model = tokenizer_content("byte_bpe_50k.json")
-    whole, tree = Tokenizer.from_buffer(model), tree_bpe.encoder(model, longest=1, leaf=leaf)
+    whole, tree = Tokenizer.from_buffer(model), tree_bpe.TreeEncoder(model, longest=1, leaf=leaf)
     for text in random_texts(leaf, 300) + ["abcabcab" * 200, "日本語" * 100, " " * 500 + "x", "'" * 99 + "stuff"]:
         want = as_bytes(whole.encode(text, add_special_tokens=False).ids)
         assert tree.encode([text])[0] == want
-        assert tree.encode_long(text) == want
 
 
 def test_round_trip(spark, make_docs, tokenizer_content):
