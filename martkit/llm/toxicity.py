@@ -5,6 +5,9 @@ then takes the group's name for an insult. Here every labelled sentence that
 mentions an identity term is rewritten with the other terms of its kind and
 with a neutral word, and training penalises the square of the change in
 score. What remains is what is said, not about whom.
+
+Besides whole words the model sees how words begin, since in many languages
+an insult has many endings, each of them rare.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from martkit.llm.quality_cnn import held_out
 WORD = re.compile(r"\w+")
 SENTENCE = re.compile(r"[.!?\n]+")
 NEUTRAL = "people"
+STEM = 4  # characters; chosen by cross-validation
 # Group names by kind; within a kind they can replace each other.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys", "females", "males"),
@@ -40,6 +44,15 @@ def words(text: str) -> set[str]:
     return set(WORD.findall(text.lower()))
 
 
+def signs(text: str, whole: frozenset[str] = frozenset()) -> set[str]:
+    """The words of ``text`` and the beginnings of longer ones, marked with *.
+
+    Words in ``whole`` have no beginning of their own: a group's name must not count in a way that swapping it leaves as it is.
+    """
+    found = words(text)
+    return found | {word[:STEM] + "*" for word in found - whole if len(word) > STEM}
+
+
 def swaps(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> list[tuple[str, str]]:
     """(term, replacement) for every way to rewrite an identity term in each sentence of ``text``."""
     kind = {term: group for group in terms for term in group}
@@ -52,14 +65,14 @@ def swaps(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> lis
     ]
 
 
-def telling_words(examples: DataFrame, size: int, least: int = 3) -> list[str]:
-    """The ``size`` words whose presence differs most between toxic and other examples, each in at least ``least``."""
+def telling_signs(examples: DataFrame, size: int, whole: frozenset[str], least: int = 3) -> list[str]:
+    """The ``size`` signs whose presence differs most between toxic and other examples, each in at least ``least``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-                seen[toxic.as_py()].update(words(text.as_py() or ""))
+                seen[toxic.as_py()].update(signs(text.as_py() or "", whole))
         found = sorted(seen[0].keys() | seen[1].keys())
         columns = [pa.array(found, pa.string()), *(pa.array([c[w] for w in found], pa.int64()) for c in seen)]
         yield pa.RecordBatch.from_arrays(columns, ["word", "plain", "toxic"])
@@ -130,15 +143,16 @@ def toxicity_score(
 
     ``labels`` has doc_id and toxic (0 or 1), and only the rows to learn from;
     at most ``max_examples`` labelled documents are used. Null and empty texts
-    get the score of a text without telling words.
+    get the score of a text without telling signs.
     """
     sample = labelled_sample(labels.select("doc_id", "toxic"), max_examples)
     examples = docs.select("doc_id", F.col(text).alias("text")).join(sample, "doc_id")
-    names = sorted({*telling_words(examples, vocabulary), *(t for group in terms for t in group), NEUTRAL})
+    whole = frozenset({NEUTRAL}.union(*terms))
+    names = sorted(whole.union(telling_signs(examples, vocabulary, whole)))
     number = {word: i for i, word in enumerate(names)}
 
     def describe(texts: list[str]) -> dict[str, list]:
-        found = [sorted(number[w] for w in words(t) & number.keys()) for t in texts]
+        found = [sorted(number[w] for w in signs(t, whole) & number.keys()) for t in texts]
         changed = [[number[w] for pair in swaps(t, terms) for w in pair] for t in texts]
         return {"words": found, "changes": changed}
 
@@ -155,7 +169,7 @@ def toxicity_score(
         weight, offset = sent.value
 
         def score(text: str) -> float:
-            total = offset + sum(weight[w] for w in sorted(words(text) & weight.keys()))
+            total = offset + sum(weight[w] for w in sorted(signs(text, whole) & weight.keys()))
             return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
         return lambda texts: [score(t) for t in texts]

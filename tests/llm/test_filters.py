@@ -123,6 +123,18 @@ def test_swaps_stay_in_their_sentence_and_kind():
     assert sorted(pairs) == [("gay", "people"), ("gay", "straight"), ("men", "people"), ("men", "women")]
 
 
+def test_an_insult_is_known_by_how_it_begins(spark, make_docs):
+    # Made-up insults: one beginning, and an ending that no other text has.
+    docs = make_docs([f"{prose(20)} {f'grumpf{i}x' if i % 4 == 0 else f'{i}x'}" for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)], "doc_id long, toxic int")
+    got = {r.doc_id: r.p for r in docs.select("doc_id", toxicity.toxicity_score(docs, labels).alias("p")).collect()}
+    assert all((got[i] >= 0.3) == (i % 4 == 0) for i in range(100, 200))
+
+
+def test_group_names_have_no_beginning_of_their_own():
+    assert toxicity.signs("Women walked in", frozenset({"women"})) == {"women", "walked", "walk*", "in"}
+
+
 def test_toxicity_of_odd_rows(spark, make_docs):
     texts = [f"{prose()} {'scum' if i % 4 == 0 else ''}" for i in range(200)] + [None, "", "scum " * 20_000]
     docs = make_docs(texts)
