@@ -3,7 +3,7 @@
 import pytest
 
 from martkit.operators.rows import unique_lines_by_order
-from martkit.plans import analytics
+from martkit.plans import analytics, patterns, reports, views
 from martkit.sources.tables import Tables
 
 
@@ -13,6 +13,7 @@ def test_few_lines_keep_their_partitions(spark, root):
 
 @pytest.mark.parametrize("run", [
     analytics.run_sales_cube,
+    patterns.run_product_cost_revenue_ratio,
 ])
 def test_reports_keep_partitions_of_lines(spark, root, capsys, run):
     run(spark, root).explain()
