@@ -14,6 +14,7 @@ def test_few_lines_keep_their_partitions(spark, root):
 @pytest.mark.parametrize("run", [
     analytics.run_sales_cube,
     patterns.run_product_cost_revenue_ratio,
+    reports.run_products_by_employee,
 ])
 def test_reports_keep_partitions_of_lines(spark, root, capsys, run):
     run(spark, root).explain()
