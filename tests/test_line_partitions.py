@@ -20,6 +20,7 @@ def test_few_lines_keep_their_partitions(spark, root):
     views.run_customer_orders_daily_extract,
     reports.run_top_products_in_country,
     reports.run_top_product_by_revenue_in_country,
+    views.run_publish_sales_views,
 ])
 def test_reports_keep_partitions_of_lines(spark, root, capsys, run):
     run(spark, root).explain()
