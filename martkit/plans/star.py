@@ -2,8 +2,8 @@
 customer version valid at order time, the product and the ship country.
 
 The customer version is an as-of lookup. It is resolved once per order, not
-per line: orders are equi-joined to the customer's versions (a handful per
-customer) and the latest version whose validity interval holds the order
+per line: orders are equi-joined to the list of the customer's versions (a
+handful) and the latest version whose validity interval holds the order
 time is kept. Lines then meet their order on order_id, the one shuffle of
 the largest table.
 """
@@ -27,21 +27,22 @@ FACT_COLUMNS = [
 ]
 
 
-def customer_version_at_order(orders: DataFrame, dim: DataFrame) -> DataFrame:
-    """(order_id, customer_version): effective_date of the version valid at order_date, latest if several."""
-    versions = dim.select("customer_id", "effective_date", "expiry_date").distinct()
-    candidates = orders.select("order_id", "customer_id", "order_date").join(versions, "customer_id").filter(
-        (F.col("effective_date") <= F.col("order_date"))
-        & (F.col("expiry_date").isNull() | (F.col("order_date") < F.col("expiry_date")))
-    )
-    return candidates.groupBy("order_id").agg(F.max("effective_date").alias("customer_version"))
+def with_customer_version(orders: DataFrame, dim: DataFrame) -> DataFrame:
+    """Add ``customer_version``: effective_date of the customer's version valid at order_date, the latest if several, else null.
+
+    A customer's versions travel as one list, so every order stays one row.
+    """
+    version = F.struct("effective_date", "expiry_date")
+    versions = dim.groupBy("customer_id").agg(F.collect_set(version).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v["effective_date"] <= F.col("order_date")) & (
+        v["expiry_date"].isNull() | (F.col("order_date") < v["expiry_date"])))
+    return orders.join(versions, "customer_id", "left").withColumn("customer_version", F.array_max(valid)["effective_date"]).drop("_versions")
 
 
 def sales_fact(lines: DataFrame, orders: DataFrame, dim: DataFrame, addresses: DataFrame) -> DataFrame:
     countries = addresses.select(F.col("address_id").alias("ship_to_address_id"), F.col("country_name").alias("ship_country"))
     per_order = (
-        orders.select("order_id", "customer_id", "order_date", "ship_to_address_id")
-        .join(customer_version_at_order(orders, dim), "order_id", "left")
+        with_customer_version(orders.select("order_id", "customer_id", "order_date", "ship_to_address_id"), dim)
         .join(countries, "ship_to_address_id", "left")
         .select("order_id", "customer_id", "order_date", "customer_version", "ship_country")
     )
@@ -78,8 +79,8 @@ def write_fact_months(fact: DataFrame, months: DataFrame, path: str) -> DataFram
     by_month = fact.withColumn("order_month", F.date_format("order_date", "yyyyMM"))
     written = write_partitions(spread_for_partitioned_write(by_month, "order_month"), path, ["order_month"])
     these = months.select(F.col("order_month").alias("_month"))
-    # Other months may be there from earlier runs.
-    return written.join(these, F.col("order_month").cast("string").eqNullSafe(F.col("_month")), "left_semi").select(*FACT_COLUMNS)
+    # Other months may be there from earlier runs. Months are few, and as a broadcast they spare shuffling the fact.
+    return written.join(F.broadcast(these), F.col("order_month").cast("string").eqNullSafe(F.col("_month")), "left_semi").select(*FACT_COLUMNS)
 
 
 def write_sales_star(fact: DataFrame, orders: DataFrame, target: str) -> DataFrame:

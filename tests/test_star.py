@@ -75,3 +75,14 @@ def test_refresh_catches_up_after_a_long_pause(spark, root, scratch):
         fact = star.sales_fact(t.order_lines, orders, t.customer_dim, t.addresses)
         assert spark.read.parquet(f"{target}/sales_fact").count() == fact.count()
     assert star.loaded_until(spark, target) == newest
+
+
+def test_written_months_are_read_without_shuffling_the_fact(spark, root, scratch, capsys):
+    t = Tables(spark, root)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the order months looked large
+    try:
+        star.refresh_sales_star(t.order_lines, t.order_headers, t.customer_dim, t.addresses, f"{scratch}/star_months").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
