@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.rows import unique_lines_by_order
-from martkit.session import checkpoint_dir, output_dir
+from martkit.session import checkpoint_dir, fresh_path, output_dir
 from martkit.sources.schemas import KEYS, SCHEMAS
+from martkit.sources.sinks import write_snapshot
 from martkit.sources.tables import Tables, read_table, verify_schema
 
 
@@ -121,19 +122,26 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
 LOADED_TABLES = [name for name in SCHEMAS if name != "order_batch"]  # a batch is applied, not loaded
 
 
-def classify_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Distinct rows with ``_copies`` and ``reason`` (null for clean rows).
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each different row once, with the number of its ``_copies``."""
+    return df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+
+
+def shared_keys(per_row: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Keys without nulls that several distinct rows have."""
+    return per_row.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("_versions")).filter("_versions > 1").select(*keys)
+
+
+def classify_rows(per_row: DataFrame, shared: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Distinct rows with ``reason`` (null for clean rows).
 
     A row is quarantined for a null key part, or when other distinct rows
     share its key.
     """
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     keyed = per_row.filter(~null_key)
-    shared = keyed.groupBy(*keys).agg(F.count("*").alias("_versions")).filter(F.col("_versions") > 1).select(*keys)
     conflicting = keyed.join(shared, list(keys), "left_semi").withColumn("reason", F.lit("conflicting_key"))
     clean = keyed.join(shared, list(keys), "left_anti").withColumn("reason", F.lit(None).cast("string"))
     nulls = per_row.filter(null_key).withColumn("reason", F.lit("null_key"))
@@ -156,15 +164,20 @@ def load_sales_tables(spark: SparkSession, root: str, target: str) -> DataFrame:
     Fails on a schema mismatch. Exact repeats keep one copy; rows with a null
     or conflicting key go to ``target/quarantine`` with the table name, the
     reason and the row as JSON. Writes overwrite, so a rerun replaces the
-    previous output. Each table is classified once and checkpointed, so the
-    clean write, the quarantine write and the counts read the same rows.
+    previous output. Each table's distinct rows and shared keys are kept as
+    Parquet under the checkpoint folder, so the clean write, the quarantine write
+    and the counts read the same rows. As shared keys are usually few and their
+    size is known by then, whole rows are shuffled only once.
     """
-    checkpoint_dir(spark)
+    base = checkpoint_dir(spark)
     summaries = []
     for i, name in enumerate(LOADED_TABLES):
         verify_schema(spark, root, name)
         df = read_table(spark, root, name)
-        classified = classify_rows(df, KEYS[name]).checkpoint()
+        kept = fresh_path(base, f"load/{name}")
+        per_row = write_snapshot(distinct_rows(df), f"{kept}/rows")
+        shared = write_snapshot(shared_keys(per_row, KEYS[name]), f"{kept}/shared_keys")
+        classified = classify_rows(per_row, shared, KEYS[name])
         classified.filter(F.col("reason").isNull()).select(*df.columns).write.mode("overwrite").parquet(
             f"{target}/clean/{name}"
         )

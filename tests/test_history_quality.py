@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martkit.plans import history as h
 from martkit.plans import quality as q
-from martkit.sources.tables import Tables
+from martkit.sources.sinks import write_snapshot
+from martkit.sources.tables import Tables, read_table
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -105,3 +106,11 @@ def test_load_rejects_schema_mismatch(spark, scratch):
     spark.range(3).toDF("business_entity_id").write.mode("overwrite").parquet(path)
     with pytest.raises(ValueError):
         q.load_sales_tables(spark, f"{scratch}/bad", f"{scratch}/bad_out")
+
+
+def test_load_shuffles_whole_rows_once(spark, root, scratch, capsys):
+    orders, key = read_table(spark, root, "order_headers"), ("order_id",)
+    per_row = write_snapshot(q.distinct_rows(orders), f"{scratch}/load_rows")
+    shared = write_snapshot(q.shared_keys(per_row, key), f"{scratch}/load_shared_keys")
+    q.classify_rows(per_row, shared, key).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
