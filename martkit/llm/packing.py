@@ -31,7 +31,8 @@ from martkit.llm.common import kept_in_worker, read_documents, stored, text_func
 from martkit.llm.token_ids import StretchIds
 
 SEPARATOR = 0  # token id that ends a document
-MARK = re.compile(r"(?<=[a-z\u00df-\u00f6\u00f8-\u00ff])([.,])(?=[ \n]|$)")
+# Begins with the mark itself, which is found much faster than a letter before it.
+MARK = re.compile(r"[.,](?<=[a-z\u00df-\u00f6\u00f8-\u00ff].)(?=[ \n]|$)")
 
 
 def split_words(text: str) -> list[str]:
@@ -41,7 +42,7 @@ def split_words(text: str) -> list[str]:
     """
     if "<|" not in text and "\u03a3" not in text:  # added tokens are matched as written; sigma's lower case depends on its place
         text = text.lower()
-    return MARK.sub(r" \1", text).replace("\n", " ").split(" ")
+    return MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 def plan_places(counts: dict[int, int], capacity: int) -> dict[int, list[tuple[int, int, int, int]]]:

@@ -62,7 +62,7 @@ class StretchIds(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [self.split(text) for text in texts]
-        absent = [stretch for stretch in set().union(*parts) if stretch not in self]
+        absent = set().union(*parts).difference(self)
         self.update((stretch, self.older[stretch]) for stretch in absent if stretch in self.older)
         new = [stretch for stretch in absent if stretch not in self]
         self._add(new)
