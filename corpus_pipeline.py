@@ -22,8 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the counts of words and repeats and read like trusted ones."""
-    like = quality_rules.trusted_likeness(docs, read_documents(spark, sf_dir, "labels"))
-    return docs.filter(quality_rules.accepted(quality_rules.rule_counts(), like))
+    measures = quality_rules.rule_measures(docs, read_documents(spark, sf_dir, "labels"))
+    return docs.filter(quality_rules.accepted(measures, measures["likeness"]))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

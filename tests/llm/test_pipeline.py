@@ -20,3 +20,10 @@ def test_each_stage_keeps_columns_and_clean_documents(spark, make_docs, write_ta
         assert docs.columns == ["doc_id", "text", "score", "kept", "length"]
     assert {r.doc_id for r in docs.collect()} == set(range(60))
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(range(60))
+
+
+def test_rules_need_one_python_process_per_task(spark, make_docs, write_tables, capsys):
+    docs = make_docs(["a tale of two cities"] * 3)
+    folder = write_tables(documents=docs, labels=spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
+    corpus_pipeline.keep_rule_abiding(spark, docs, folder).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
